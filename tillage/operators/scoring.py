@@ -308,40 +308,35 @@ def score_with_thresholds(
 
 
 def fit_gold(
-    silver_unfilled: DataFrame,
+    silver: DataFrame,
+    fill: Mapping[str, float | None],
     metrics: Sequence[str] = settings.FARM_METRICS,
     cuts: Sequence[float] | None = None,
 ) -> tuple[DataFrame, Calibration]:
-    """Fill, scale, weight, rank and score a farmer table; returns gold and its calibration.
+    """Scale, weight, rank and score a filled farmer table.
 
-    ``silver_unfilled`` should be a stored table (it is read three times: one
-    aggregate row, the composite histogram and the rows themselves).
+    Returns the gold rows (farmers with a composite) and a calibration holding
+    ``fill`` and the metric ranges; the score thresholds are added by
+    ``with_thresholds`` once gold is stored. ``silver`` should be a stored
+    table: it is read for one aggregate row, for the composite histogram and
+    for the rows themselves.
     """
     if cuts is None:
         cuts = skew_normal_cut_points()
-    means, ranges = _means_and_ranges(silver_unfilled, metrics)
-    fill = dict(zip(metrics, means))
-    filled = silver_unfilled.withColumns(
-        {m: F.coalesce(F.col(m), F.lit(v)) for m, v in fill.items() if v is not None}
-    )
-    scored = weighted_score(scale_metrics(filled, ranges))
+    ranges = metric_ranges(silver, metrics)
+    scored = weighted_score(scale_metrics(silver, ranges))
     hist = composite_histogram(scored).select(
         "composite",
         ((F.col("n_below") + F.col("n_equal") / 2.0) / F.col("n")).alias("percentile"),
     )
     hist = score_from_percentile(hist, cuts)
     gold = scored.where(F.col("composite").isNotNull()).join(hist, "composite")
-    return gold, Calibration(fill, ranges)
+    return gold, Calibration(dict(fill), ranges)
 
 
-def _means_and_ranges(df: DataFrame, metrics: Sequence[str]):
-    aggs = []
-    for m in metrics:
-        aggs += [F.avg(m).alias(f"{m}__avg"), F.min(m).alias(f"{m}__lo"), F.max(m).alias(f"{m}__hi")]
-    row = df.agg(*aggs).first()
-    means = [row[f"{m}__avg"] for m in metrics]
-    ranges = {m: (row[f"{m}__lo"], row[f"{m}__hi"]) for m in metrics}
-    return means, ranges
+def with_thresholds(calibration: Calibration, gold: DataFrame) -> Calibration:
+    """The calibration completed with the smallest composite of each score in ``gold``."""
+    return Calibration(calibration.fill, calibration.ranges, score_thresholds(gold))
 
 
 def score_new_farms(
