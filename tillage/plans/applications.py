@@ -287,3 +287,25 @@ def assess_applications_batch(spark: SparkSession, root: str) -> DataFrame:
         return assess_applications(validated(spark, root), model).select(*ASSESSMENT_COLUMNS)
 
     return store.stored_table(spark, root, "assessments", build)
+
+
+def district_risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Intake quality per district: applications, invalid ones, valid ones a risk rule flags,
+    labelled ones and their approved share.
+
+    One hash aggregate; partial aggregation before the shuffle keeps a hot
+    district to one row per map task.
+    """
+    rows = apps.key_figures(validated(spark, root))
+    flagged = (
+        (F.col("cibil_score") < settings.MIN_CREDIT_SCORE)
+        | (F.col("ratio") > settings.MAX_LOAN_TO_INCOME)
+        | (F.col("income_annum") < settings.MIN_INCOME)
+    )
+    return rows.groupBy("district_code").agg(
+        F.count("*").alias("applications"),
+        F.count_if(~F.col("is_valid")).alias("invalid"),
+        F.count_if(F.col("is_valid") & F.coalesce(flagged, F.lit(False))).alias("rule_flagged"),
+        F.count("approved").alias("labelled"),
+        F.avg("approved").alias("approved_share"),
+    )
