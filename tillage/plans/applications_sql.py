@@ -6,13 +6,13 @@ the Spark jobs with these results.
 
 from __future__ import annotations
 
-_CURRENT = """
+CURRENT_CTE = """
 current_applications AS (
   SELECT * FROM loan_applications
   QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY ingested_at DESC) = 1
 )"""
 
-_VIOLATIONS = """
+CHECKED_CTE = """
 checked AS (
   SELECT *, list_filter([
     CASE WHEN lower(trim(education)) IN ('graduate', 'not graduate') THEN NULL ELSE 'education' END,
@@ -33,13 +33,13 @@ checked AS (
 
 # Validation result of every current application.
 APPLICATION_VIOLATIONS_SQL = f"""
-WITH {_CURRENT}, {_VIOLATIONS}
+WITH {CURRENT_CTE}, {CHECKED_CTE}
 SELECT application_id, violations, len(violations) = 0 AS is_valid FROM checked
 """
 
 # Current applications with each null form field replaced by the form default.
 FORM_DEFAULTS_FILLED_SQL = f"""
-WITH {_CURRENT}
+WITH {CURRENT_CTE}
 SELECT application_id,
   coalesce(education, 'Graduate') AS education,
   coalesce(employment, 'Salaried') AS employment,
@@ -57,14 +57,14 @@ FROM current_applications
 
 # Invalid current applications with their violations, set aside for review.
 INVALID_APPLICATIONS_SQL = f"""
-WITH {_CURRENT}, {_VIOLATIONS}
+WITH {CURRENT_CTE}, {CHECKED_CTE}
 SELECT application_id, violations, district_code, channel, ingested_at
 FROM checked WHERE len(violations) > 0
 """
 
 # Failing current applications per intake channel and form field.
 VIOLATIONS_PER_CHANNEL_SQL = f"""
-WITH {_CURRENT}, {_VIOLATIONS}
+WITH {CURRENT_CTE}, {CHECKED_CTE}
 SELECT channel, field, count(*) AS applications
 FROM (SELECT channel, unnest(violations) AS field FROM checked)
 GROUP BY channel, field
@@ -72,7 +72,7 @@ GROUP BY channel, field
 
 # Model codes of the two categorical fields.
 CATEGORY_CODES_SQL = f"""
-WITH {_CURRENT}
+WITH {CURRENT_CTE}
 SELECT application_id,
   CASE WHEN lower(trim(education)) = 'graduate' THEN 1 ELSE 0 END AS education,
   CASE WHEN trim(replace(lower(trim(employment)), '-', ' ')) = 'self employed' THEN 1 ELSE 0 END
@@ -82,7 +82,7 @@ FROM current_applications
 
 # Loan-to-income ratio of each current application.
 LOAN_TO_INCOME_SQL = f"""
-WITH {_CURRENT}
+WITH {CURRENT_CTE}
 SELECT application_id,
   CASE WHEN loan_amount IS NULL OR income_annum IS NULL THEN NULL
        WHEN income_annum > 0 THEN CAST(loan_amount AS DOUBLE) / CAST(income_annum AS DOUBLE)
@@ -92,7 +92,7 @@ FROM current_applications
 
 # Sum of the four declared asset values.
 TOTAL_ASSETS_SQL = f"""
-WITH {_CURRENT}
+WITH {CURRENT_CTE}
 SELECT application_id,
   residential_assets_value + commercial_assets_value + luxury_assets_value + bank_asset_value
     AS total_assets
@@ -101,7 +101,7 @@ FROM current_applications
 
 # Intake quality per district.
 DISTRICT_RISK_SUMMARY_SQL = f"""
-WITH {_CURRENT}, {_VIOLATIONS}
+WITH {CURRENT_CTE}, {CHECKED_CTE}
 SELECT district_code,
   count(*) AS applications,
   count(*) FILTER (WHERE len(violations) > 0) AS invalid,
