@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillage import settings
 from tillage.functions import formatting as fmt
@@ -156,7 +157,10 @@ def generate_text(
     if client_factory is None:
         return df.withColumns({output: F.col(fallback_col), source: F.lit("rules")})
 
-    schema = df.schema.add(output, "string").add(source, "string")
+    schema = T.StructType(
+        list(df.schema.fields)
+        + [T.StructField(output, T.StringType()), T.StructField(source, T.StringType())]
+    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         try:

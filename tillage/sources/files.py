@@ -91,6 +91,10 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
+        # An empty unquoted field is null and a quoted empty field is an empty
+        # string: the null marker is a character that never occurs in text.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
     named = normalize_columns(raw)
