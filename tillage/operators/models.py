@@ -65,7 +65,8 @@ def predict(df: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save a fitted model to a new folder (an existing folder is never replaced)."""
+    model.write().save(path)
     return path
 
 

@@ -8,6 +8,8 @@ scoring, rules and formatting are projections in the same stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -240,7 +242,7 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the in-memory model and of a copy saved and loaded back, side by side."""
     _, model, _ = approval_model(spark, root)
-    copy_path = store.path_for(spark, root, "models", "approval_forest_copy")
+    copy_path = store.path_for(spark, root, "models", f"approval_forest_copy_{uuid.uuid4().hex[:12]}")
     models.save_model(model, copy_path)
     loaded = models.load_model(copy_path)
     rows = apps.model_inputs(valid_current(spark, root))

@@ -6,6 +6,8 @@ keeps the name of the file it came from.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,12 +109,19 @@ def ingest_farm_bronze(spark: SparkSession, path: str, bronze_path: str) -> None
 
 
 def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
-    """Store a layer under ``root/name``; writing again replaces it."""
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.format(fmt).mode("overwrite").save(path)
+    """Store a new version of layer ``root/name``; readers then see only this version.
+
+    Each write lands in its own ``version=<n>`` folder, so rewriting a layer
+    replaces what ``read_layer`` returns without deleting earlier files.
+    """
+    path = f"{root.rstrip('/')}/{name}/version={time.time_ns()}"
+    df.write.format(fmt).mode("errorifexists").save(path)
     return path
 
 
 def read_layer(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored layer back with the schema it was written with."""
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
+    """Read the newest version of a stored layer with the schema it was written with."""
+    base = f"{root.rstrip('/')}/{name}"
+    versions = spark.read.format(fmt).load(base).select("version").distinct()
+    newest = versions.agg(F.max("version").alias("v")).first()["v"]
+    return spark.read.format(fmt).load(f"{base}/version={newest}")
