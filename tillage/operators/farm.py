@@ -93,16 +93,19 @@ def latest_environment_readings(environment_raw: DataFrame) -> DataFrame:
 def farmer_default_labels(history: DataFrame) -> DataFrame:
     """Per borrowing farmer: distinct loans and a default label (1 if any loan defaulted).
 
-    Exported copies of a loan collapse in ``count_distinct``; the label is null
-    when every loan is still active.
+    Loans are first reduced on (farmer_id, loan_id), which collapses exported
+    copies and spreads a farmer with very many loans over many tasks; the
+    per-farmer step then only adds one partial row per map task. The label is
+    null when every loan is still active.
     """
-    return (
+    loans = (
         history.where(F.col("farmer_id").isNotNull())
-        .groupBy("farmer_id")
-        .agg(
-            F.count_distinct("loan_id").cast("int").alias("loans"),
-            F.max("defaulted").cast("int").alias("defaulted"),
-        )
+        .groupBy("farmer_id", "loan_id")
+        .agg(F.max("defaulted").alias("defaulted"))
+    )
+    return loans.groupBy("farmer_id").agg(
+        F.count("*").cast("int").alias("loans"),
+        F.max("defaulted").cast("int").alias("defaulted"),
     )
 
 
