@@ -55,7 +55,8 @@ def assess_stream(
     stream = spark.readStream.schema(schemas.APPLICATIONS).parquet(source)
     model = models.load_model(model_path)
     assessed = assess_applications(apps.validate_applications(stream), model)
-    return _start(assessed.select(*ASSESSMENT_COLUMNS, "ingested_at"), sink, checkpoint, available_now)
+    columns = ["application_id", "ingested_at", *ASSESSMENT_COLUMNS[1:]]
+    return _start(assessed.select(*columns), sink, checkpoint, available_now)
 
 
 def score_details_stream(
