@@ -30,3 +30,20 @@ def test_percentile_window_reads_the_histogram(spark, data_root):
     plan = _plan(farms.population_percentile(spark, root))
     below_window = plan.split("Window", 1)[1]
     assert "HashAggregate" in below_window
+
+
+def test_current_versions_limit_before_the_shuffle(spark, data_root):
+    plan = _plan(apps.current(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_layers_read_back_only_the_newest_version(spark, tmp_path):
+    from tillage.sources import files
+
+    first = spark.createDataFrame([(1, 1.0)], "farmer_id BIGINT, x DOUBLE")
+    second = spark.createDataFrame([(2, 2.0), (3, None)], "farmer_id BIGINT, x DOUBLE")
+    files.write_layer(first, str(tmp_path), "silver")
+    files.write_layer(second, str(tmp_path), "silver")
+    back = files.read_layer(spark, str(tmp_path), "silver")
+    assert back.schema == second.schema
+    assert sorted(back.collect()) == sorted(second.collect())
