@@ -8,24 +8,29 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+_roots: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by every executor, taken from ``spark.checkpoint.dir``.
 
     A cluster names it; a local session without one gets a fresh folder so
-    that tests and single-machine runs work too.
+    that tests and single-machine runs work too. The answer is fixed for the
+    life of the application.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    app = spark.sparkContext.applicationId
+    if app in _roots:
+        return _roots[app]
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         root = tempfile.mkdtemp(prefix="tillage-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    _roots[app] = root.rstrip("/")
+    return _roots[app]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
