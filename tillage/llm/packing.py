@@ -11,14 +11,19 @@ others are dealt anew to fewer islands until none can be saved.
 
 from __future__ import annotations
 
+import functools
 import random
+from array import array
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillage.llm.common import read_documents, saved, tokenizer_file
 
@@ -28,7 +33,8 @@ ISLAND_PIECES = 3_000
 EPOCHS = 2
 GENERATIONS = 3
 FULL = 0.999  # sequences filled to this share are passed on whole
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII, without the apostrophe of contractions
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -36,16 +42,17 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Exact for tokenizers that drop white space and never join over it, as the text
-    between white space is then encoded alike wherever it stands.
+    Exact for tokenizers that lower-case, drop white space and split words from
+    punctuation, as each part is then encoded alike wherever it stands.
     """
 
     def __init__(self, tokenizer_json: bytes):
-        from tokenizers import Tokenizer
-
         self._tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Lower-case letters alone need no splitting and go to the vocabulary at once.
+        self._word_tokens = self._tokenizer.model.tokenize
+        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -53,15 +60,46 @@ class WordEncoder:
         known = self._ids
         if len(known) > CACHED_WORDS:
             known.clear()
-        split = [text.split() for text in texts]
-        new = [word for word in set().union(*split) if word not in known]
-        encoded = self._tokenizer.encode_batch_fast(
-            [w.decode() for w in new], add_special_tokens=False
-        )
-        for word, found in zip(new, encoded, strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        # Special tokens are found by their exact letters, so texts that may hold one keep their case.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        self._learn([word for word in set().union(*split) if word not in known])
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[bytes]) -> None:
+        known = self._ids
+        stems, rest, tailed = set(), set(), []
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem == word or b"<|" in word or not stem[-1:].isalnum():
+                stem = word
+            else:
+                tail = word[len(stem) :]
+                tailed.append((word, stem, tail))
+                if tail not in known:
+                    rest.add(tail)
+            if stem not in known:
+                (stems if stem.decode().isalpha() else rest).add(stem)
+        for stem in stems:
+            letters = stem.decode()
+            if not letters.isascii():
+                if letters != normalize("NFC", letters.lower()):
+                    rest.add(stem)
+                    continue
+                letters = self._as_bytes(letters)[0][0]
+            known[stem] = array("I", [token.id for token in self._word_tokens(letters)]).tobytes()
+        parts = list(rest)
+        encoded = self._tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+        for part, found in zip(parts, encoded, strict=True):
+            known[part] = array("I", found.ids).tobytes()
+        for word, stem, tail in tailed:
+            known[word] = known[stem] + known[tail]
+
+
+@functools.cache
+def _encoder(tokenizer_json: bytes) -> WordEncoder:
+    """One encoder for each Python worker, so that its words serve all of the worker's tasks."""
+    return WordEncoder(tokenizer_json)
+
 
 def token_pieces(
     docs: DataFrame,
@@ -80,7 +118,7 @@ def token_pieces(
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(model)
+        encoder = _encoder(model)
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)

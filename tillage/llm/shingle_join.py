@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from tillage.llm.common import read_documents, saved, text_key
 from tillage.llm.components import connected_components
-from tillage.llm.shingles import Shingler
+from tillage.llm.shingles import shared_shingler
 
 # Shingles put last in the prefix order: those in this share of a block of documents.
 FREQUENT_SHARE = 0.0005
@@ -40,7 +40,7 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
+        shingler = shared_shingler(words)
         held: list[np.ndarray] = []
         size = 0
 
@@ -75,7 +75,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
 
     @F.arrow_udf("struct<n: int, digest: binary, prefix: array<long>>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shingler = Shingler(words)
+        shingler = shared_shingler(words)
         for texts in batches:
             sizes, digests, prefixes = [], [], []
             for text in texts.cast(pa.binary()):
@@ -184,7 +184,7 @@ def _sets_of(
 
     @F.arrow_udf("array<long>")
     def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shingler = Shingler(words)
+        shingler = shared_shingler(words)
         for texts in batches:
             found = [shingler.shingles(text.as_py()) for text in texts.cast(pa.binary())]
             yield pa.array(found, pa.list_(pa.int64()))

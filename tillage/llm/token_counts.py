@@ -7,6 +7,7 @@ and their counts are appended, so a recrawl pays for new text alone.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ CACHE_SCHEMA = "tokenizer binary, content binary, n_tokens long"
 ENCODE_ROWS = 64
 
 
+@functools.cache
 def encoder(name: str, model: bytes):
     """Function from a list of texts to their token counts, for a .json or .model file."""
     if name.endswith(".model"):
