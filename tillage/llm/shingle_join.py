@@ -147,7 +147,6 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Sets that hold much besides the shingles still to come only match small ones.
     small_enough = (F.col("least") <= rest) | _possible(percent, rest, F.col("n"), F.col("least"))
     places = saved(places.join(shared, "shingle").where(small_enough), "shared-places")
-    compared = _sets_of(docs, sets, members, places, words)
 
     # Likeliest originals: where the shared shingle comes first, the fewest rare ones precede it.
     original = F.col("original")
@@ -156,10 +155,10 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         (F.col("group") != original["group"]) & _possible(percent, common, F.col("n"), original["n"])
     ).select(F.col("group").alias("a"), original["group"].alias("b"))
     within = members.where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b"))
-    links = _similar(to_original.unionByName(within).distinct(), compared, percent)
+    links = _similar(to_original.unionByName(within).distinct(), docs, sets, words, percent)
     first = saved(_labels(members, connected_components(links)), "components")
 
-    bridges = _similar(_between(places, first, percent), compared, percent)
+    bridges = _similar(_between(places, first, percent), docs, sets, words, percent)
     joined = connected_components(
         bridges.join(first.select(F.col("id").alias("a"), F.col("component").alias("x")), "a")
         .join(first.select(F.col("id").alias("b"), F.col("component").alias("y")), "b")
@@ -177,35 +176,28 @@ def _labels(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _sets_of(
-    docs: DataFrame, sets: DataFrame, members: DataFrame, places: DataFrame, words: int
-) -> DataFrame:
-    """Whole shingle sets of the documents that any pair may need."""
+def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough; only their texts are read again."""
 
     @F.arrow_udf("array<long>")
-    def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def shingled(texts: pa.Array) -> pa.Array:
         shingler = shared_shingler(words)
-        for texts in batches:
-            found = [shingler.shingles(text.as_py()) for text in texts.cast(pa.binary())]
-            yield pa.array(found, pa.list_(pa.int64()))
+        found = [shingler.shingles(text.as_py()) for text in texts.cast(pa.binary())]
+        return pa.array(found, pa.list_(pa.int64()))
 
-    groups = places.select("group").distinct().withColumn("paired", F.lit(True))
-    wanted = (
-        members.join(groups, "group", "left").where("paired or members > 1").select("id")
-        .join(sets.select("id", F.col("doc_id").alias("_doc_id"), F.col("doc_key").alias("_doc_key")), "id")
-    )
+    pairs = saved(pairs, "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = sets.select("id", F.col("doc_id").alias("_doc_id"), F.col("doc_key").alias("_doc_key"))
     same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_key(docs["text"]) == F.col("_doc_key"))
-    texts = docs.select("doc_id", "text").join(wanted, same).select("id", shingled("text").alias("shingles"))
-    return saved(texts.dropDuplicates(["id"]), "compared-sets")
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, by exact comparison."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
+    texts = docs.select("doc_id", "text").join(wanted.join(paired, "id"), same)
+    compared = texts.select("id", shingled("text").alias("shingles")).dropDuplicates(["id"])
+    compared = saved(compared, "compared-sets")
+    one = compared.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
+    other = compared.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("one", "other"))
     return (
-        pairs.join(one, "a").join(other, "b")
+        pairs.join(one, "a")
+        .join(other, "b")
         .where(_possible(percent, common, F.size("one"), F.size("other")))
         .select("a", "b")
     )
