@@ -52,7 +52,7 @@ def test_boundary_case(assessed, i):
     if status == "Error":
         assert r["confidence"] == 0.0 and r["explanation"] is None
     else:
-        assert r["explanation"].startswith(f"{tier} (confidence: {conf * 100:.1f}%)")
+        assert r["explanation"].startswith(f"{tier} at {conf * 100:.1f}% confidence\n")
 
 
 def test_recommendations_follow_reasons(assessed):

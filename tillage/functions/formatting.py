@@ -38,7 +38,10 @@ def percent(value: Column | str) -> Column:
 
 def decimals(value: Column | str, places: int) -> Column:
     """Fixed number of decimals with no grouping, e.g. three places give ``0.720``."""
-    return _pattern(_as_col(value), "0." + "0" * places)
+    number, least = _as_col(value), 10.0**-places
+    # The pattern shows anything under the last place as zero, the upper half of it too.
+    text = _pattern(number, "0." + "0" * places)
+    return F.when((number >= least / 2) & (number < least), F.lit(f"{least:.{places}f}")).otherwise(text)
 
 
 def title_label(name: Column | str) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A farmer key is one or more ASCII digits once outer spaces are removed.
-KEY_PATTERN = r"^[0-9]+$"
+KEY_PATTERN = r"^[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -19,8 +19,8 @@ def _as_col(c: Column | str) -> Column:
 
 
 def is_valid_key(raw: Column | str) -> Column:
-    """True when the raw key, outer spaces removed, is made of ASCII digits only."""
-    return F.coalesce(F.trim(_as_col(raw)).rlike(KEY_PATTERN), F.lit(False))
+    """True when ``parse_key`` reads the raw key: ASCII digits that fit a BIGINT."""
+    return parse_key(raw).isNotNull()
 
 
 def parse_key(raw: Column | str) -> Column:

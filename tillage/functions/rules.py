@@ -106,27 +106,25 @@ def reason_lines(
     score: Column | str = "cibil_score",
     ratio_text: Column | str = "ratio_text",
 ) -> Column:
-    """One bulleted line per reason, stating the score or the ratio where it applies."""
-    reason_text = {
+    """One bulleted line per reason: what was found, then what the rule asks for."""
+    found = {
         "LOW_CREDIT_SCORE": F.concat(
-            F.lit("- Credit score of "), _as_col(score).cast("string"),
-            F.lit(f" is below {settings.MIN_CREDIT_SCORE}"),
+            F.lit("credit score "), _as_col(score).cast("string"),
+            F.lit(f", where {settings.MIN_CREDIT_SCORE} is the least"),
         ),
         "HIGH_LOAN_TO_INCOME": F.concat(
-            F.lit("- Loan-to-income ratio of "), _as_col(ratio_text),
-            F.lit(" is above the limit"),
+            F.lit("a loan of "), _as_col(ratio_text),
+            F.lit(f" a year's income, where {settings.MAX_LOAN_TO_INCOME}x is the most"),
         ),
-        "LOW_INCOME": F.lit("- Income is below the usual threshold"),
-        settings.GENERIC_REASON: F.lit("- Several risk factors together"),
+        "LOW_INCOME": F.lit(f"less than {settings.MIN_INCOME:,} rupees earned in a year"),
+        settings.GENERIC_REASON: F.lit("no rule broken, yet the figures as a whole look unsafe"),
     }
 
-    def one(r: Column) -> Column:
-        expr = None
-        for code, text in reason_text.items():
-            expr = F.when(r == code, text) if expr is None else expr.when(r == code, text)
-        return expr
+    def line(reason: Column) -> Column:
+        texts = F.create_map(*[part for code, text in found.items() for part in (F.lit(code), text)])
+        return F.concat(F.lit("* "), F.element_at(texts, reason))
 
-    return F.array_join(F.transform(_as_col(reasons_col), one), "\n")
+    return F.array_join(F.transform(_as_col(reasons_col), line), "\n")
 
 
 def explanation(
@@ -140,31 +138,20 @@ def explanation(
     actions_text: Column | str = "actions_text",
 ) -> Column:
     """Rule-based explanation for the row's tier; null for Error rows (null tier)."""
-    t = _as_col(tier_col)
-    head = F.concat(t, F.lit(" (confidence: "), _as_col(confidence_text), F.lit(")\n"))
-    strong = F.concat(
-        head,
-        F.lit("Approval is strongly supported:\n- Credit score of "),
-        _as_col(score).cast("string"), F.lit(" is "), _as_col(band),
-        F.lit("\n- Loan-to-income ratio: "), _as_col(ratio_text),
-        F.lit("\n- Annual income: "), _as_col(income_text),
-        F.lit("\nThe model is highly confident the loan will be repaid."),
-    )
-    conditional = F.concat(
-        head,
-        F.lit("The application meets the basic requirements:\n- Credit score: "),
-        _as_col(score).cast("string"),
-        F.lit("\n- Loan-to-income ratio: "), _as_col(ratio_text),
-        F.lit("\nAdding supporting documents or a co-signer would strengthen it."),
-    )
-    rejected = F.concat(
-        head,
-        F.lit("Key issues:\n"), reason_lines(reasons_col, score, ratio_text),
-        F.lit("\nRecommendations:\n"), _as_col(actions_text),
-    )
-    return (
-        F.when(t == "STRONG", strong)
-        .when(t == "CONDITIONAL", conditional)
-        .when(t == "REJECTION_LIKELY", rejected)
-    )
-
+    tier_, ratio_ = _as_col(tier_col), _as_col(ratio_text)
+    score_ = _as_col(score).cast("string")
+    bodies = {
+        "STRONG": F.concat(
+            F.lit("With "), _as_col(income_text), F.lit(" a year, the applicant borrows "), ratio_,
+            F.lit(" of it. Past credit scores "), score_, F.lit(", which is "), _as_col(band), F.lit("."),
+        ),
+        "CONDITIONAL": F.concat(
+            F.lit("Borrowing "), ratio_, F.lit(" a year's income on a score of "), score_,
+            F.lit(" passes, though not by much: ask for more documents or a co-signer."),
+        ),
+        "REJECTION_LIKELY": F.concat(
+            reason_lines(reasons_col, score, ratio_text), F.lit("\nBefore applying again:\n"), _as_col(actions_text)
+        ),
+    }
+    body = F.coalesce(*[F.when(tier_ == name, text) for name, text in bodies.items()])
+    return F.concat(tier_, F.lit(" at "), _as_col(confidence_text), F.lit(" confidence\n"), body)

@@ -1,18 +1,17 @@
 """Top features, prompts, action plans and optional text generation.
 
 Everything except ``generate_text`` is a column expression. Generation is the
-only Python-worker step: ``mapInPandas`` builds one client per partition and
-catches failures per row, falling back to the rule text.
+only Python-worker step: it sends prompts alone, and falls back to the rule text
+wherever a call fails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillage import settings
 from tillage.functions import formatting as fmt
@@ -61,30 +60,24 @@ def format_top_features(top: DataFrame, models: DataFrame | None = None) -> Data
 
 def application_prompt(feature_text: Column | str = "feature_text") -> Column:
     """Advisory prompt of one assessed application; remarks are never included."""
-    ft = F.col(feature_text) if isinstance(feature_text, str) else feature_text
+    weights = F.col(feature_text) if isinstance(feature_text, str) else feature_text
+    request = (
+        "Explain the decision below to the applicant in under 200 words. After a rejection, add three "
+        "actions that would improve the next application; after an approval, add the risk factors that remain."
+    )
     return F.concat(
-        F.lit("You advise on rural loan applications. Explain this decision clearly and practically.\n\n"),
-        F.lit("Application:\n- Credit score: "), F.col("cibil_score").cast("string"),
-        F.lit("\n- Annual income: "), F.col("income_text"),
-        F.lit("\n- Loan amount: "), F.col("loan_text"),
-        F.lit("\n- Loan term: "), F.col("loan_term").cast("string"), F.lit(" months"),
-        F.lit("\n- Education: "), F.col("education_label"),
-        F.lit("\n- Self employed: "), F.col("self_employed_text"),
-        F.lit("\n- Dependents: "), F.col("no_of_dependents").cast("string"),
-        F.lit("\n- Residential assets: "), fmt.money("residential_assets_value"),
-        F.lit("\n- Commercial assets: "), fmt.money("commercial_assets_value"),
-        F.lit("\n- Luxury assets: "), fmt.money("luxury_assets_value"),
-        F.lit("\n- Bank assets: "), fmt.money("bank_asset_value"),
-        F.lit("\n\nModel decision: "), F.col("status"),
-        F.lit("\nConfidence: "), F.col("confidence_text"),
-        F.lit("\n\nMost important features of the model overall (model-level, not specific to this applicant):\n"),
-        ft,
-        F.lit(
-            "\n\nTask:\n1. Explain why the model made this decision.\n"
-            "2. If rejected, give 3 actionable recommendations.\n"
-            "3. If approved, name any risk factors.\n"
-            "4. Stay under 200 words."
-        ),
+        F.lit(request),
+        F.lit("\n\nDecision: "), F.col("status"), F.lit(", "), F.col("confidence_text"), F.lit(" certain."),
+        F.lit("\nRequest: "), F.col("loan_text"), F.lit(" over "), F.col("loan_term").cast("string"), F.lit(" months."),
+        F.lit("\nMeans: "), F.col("income_text"), F.lit(" a year; homes worth "), fmt.money("residential_assets_value"),
+        F.lit(", business property "), fmt.money("commercial_assets_value"),
+        F.lit(", valuables "), fmt.money("luxury_assets_value"),
+        F.lit(" and "), fmt.money("bank_asset_value"), F.lit(" in the bank."),
+        F.lit("\nPerson: "), F.col("education_label"), F.lit(", works for themselves: "), F.col("self_employed_text"),
+        F.lit(", supports "), F.col("no_of_dependents").cast("string"), F.lit(" others, credit score "),
+        F.col("cibil_score").cast("string"), F.lit("."),
+        F.lit("\n\nModel-level background, the same for every applicant: what the model weighs most.\n"),
+        weights,
     )
 
 
@@ -148,44 +141,35 @@ def generate_text(
 ) -> DataFrame:
     """Send each prompt to a caller's text generator, falling back to ``fallback_col``.
 
-    Without a client this is a plain projection. With one, ``mapInPandas`` opens
-    one client per partition (so concurrency is bounded by the partition count)
-    and any failure on a row, or a failure to create the client, yields the
-    fallback with ``advice_source = 'rules'``. Results should be written once:
-    a task retry calls the generator again.
+    Only prompts go to Python, where each task opens one client. A row whose call
+    fails or returns nothing, or any row if no client can be made, gets the fallback
+    and ``advice_source = 'rules'``. Results should be written once: a task retry
+    calls the generator again.
     """
     if client_factory is None:
         return df.withColumns({output: F.col(fallback_col), source: F.lit("rules")})
 
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(output, T.StringType()), T.StructField(source, T.StringType())]
-    )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("string")
+    def ask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         try:
             client = client_factory()
         except Exception:
             client = None
-        for batch in batches:
-            texts, sources = [], []
-            for prompt, fallback in zip(batch[prompt_col], batch[fallback_col]):
-                text = None
-                if client is not None and prompt is not None:
-                    try:
-                        text = client(prompt)
-                    except Exception:
-                        text = None
-                if isinstance(text, str) and text:
-                    texts.append(text)
-                    sources.append("llm")
-                else:
-                    texts.append(fallback)
-                    sources.append("rules")
-            yield batch.assign(**{output: texts, source: sources})
-
-    return df.mapInPandas(run, schema)
-
-
-def importance_map(rows: Sequence[tuple[str, float]]) -> dict[str, float]:
-    return {name: float(value) for name, value in rows}
+
+        def one(prompt: str | None) -> str | None:
+            try:
+                text = client(prompt) if client and prompt is not None else None
+            except Exception:
+                return None
+            return text if isinstance(text, str) and text else None
+
+        for prompts in batches:
+            yield pd.Series([one(prompt) for prompt in prompts], dtype=object)
+
+    asked = df.withColumn("_generated", ask.asNondeterministic()(prompt_col))
+    return asked.withColumns(
+        {
+            output: F.coalesce("_generated", fallback_col),
+            source: F.when(F.col("_generated").isNotNull(), "llm").otherwise("rules"),
+        }
+    ).drop("_generated")

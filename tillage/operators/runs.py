@@ -15,7 +15,9 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """The runs table at ``path``; an empty table when nothing was logged yet."""
     try:
         return spark.read.schema(schemas.MODEL_RUNS).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schemas.MODEL_RUNS)
 
 
@@ -76,3 +78,14 @@ def best_run(runs: DataFrame, metric: str = "f1") -> DataFrame:
         .where(F.col("_rank") == 1)
         .select("experiment", "run_id", "algorithm", F.col(metric).alias(metric), "model_path")
     )
+
+
+def logged_model(runs: DataFrame, job: str, version: str) -> dict | None:
+    """The newest run of a training job on this version of its input that saved a model."""
+    row = (
+        runs.where((F.col("params")["job"] == job) & (F.col("params")["input"] == version))
+        .where(F.col("model_path").isNotNull())
+        .orderBy(F.desc("started_at"), "run_id")
+        .first()
+    )
+    return row and row.asDict()

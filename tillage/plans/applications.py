@@ -8,19 +8,16 @@ scoring, rules and formatting are projections in the same stage.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage import settings
+from tillage import schemas, settings
 from tillage.functions import formatting as fmt
 from tillage.functions import rules
 from tillage.operators import applications as apps
 from tillage.operators import models
-from tillage.operators.runs import log_runs, run_record
+from tillage.operators.runs import log_runs, logged_model, read_runs, run_record
 from tillage.plans import store
-from tillage.session import read_table
 
 FORM_COLUMNS = ("application_id",) + settings.FORM_FIELDS
 APPROVAL_EXPERIMENT = "loan_approval"
@@ -32,7 +29,8 @@ APPROVAL_PARAMS = {"numTrees": 50, "maxDepth": 8, "seed": 42}
 
 def current(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every application (latest ``ingested_at``)."""
-    return apps.current_applications(read_table(spark, root, "loan_applications"))
+    path = f"{root.rstrip('/')}/loan_applications.parquet"
+    return apps.current_applications(spark.read.schema(schemas.APPLICATIONS).parquet(path))
 
 
 def validated(spark: SparkSession, root: str) -> DataFrame:
@@ -117,24 +115,30 @@ def _is_holdout(key: str = "application_id"):
 
 
 def approval_model(spark: SparkSession, root: str) -> tuple[str, object, int]:
-    """Fit (once per application and input) the approval forest, save it and log its run.
+    """The approval forest of the present input: loaded if a run saved it, else fitted and logged.
 
     Returns the saved model's path, the in-memory model and the training row count.
     """
 
     def build():
+        version = store.input_version(spark, root)
+        known = logged_model(read_runs(spark, runs_path(spark, root)), "approval_forest", version)
+        if known:
+            path = known["model_path"]
+            return path, models.load_model(path), int(known["params"]["training_rows"])
         rows = approval_training_rows(spark, root)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         train = models.stable_order(rows.where(~_is_holdout()), "application_id", partitions)
         model = models.train_forest(train, apps.MODEL_INPUTS, "approved", **APPROVAL_PARAMS)
-        path = store.path_for(spark, root, "models", "approval_forest")
+        path = store.new_path_for(spark, root, "models", "approval_forest")
         models.save_model(model, path)
         training_rows = rows.where(~_is_holdout()).count()
         held = models.predict(rows.where(_is_holdout()), model)
         metrics = models.evaluate(held, "approved").first().asDict()
         record = run_record(
             spark, APPROVAL_EXPERIMENT, "random_forest",
-            {**APPROVAL_PARAMS, "training_rows": training_rows, "features": 11},
+            {**APPROVAL_PARAMS, "training_rows": training_rows, "features": 11,
+             "job": "approval_forest", "input": version},
             metrics, path,
         )
         log_runs(spark, record, runs_path(spark, root))
@@ -242,7 +246,7 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of the in-memory model and of a copy saved and loaded back, side by side."""
     _, model, _ = approval_model(spark, root)
-    copy_path = store.path_for(spark, root, "models", f"approval_forest_copy_{uuid.uuid4().hex[:12]}")
+    copy_path = store.new_path_for(spark, root, "models", "approval_forest_copy")
     models.save_model(model, copy_path)
     loaded = models.load_model(copy_path)
     rows = apps.model_inputs(valid_current(spark, root))

@@ -1,6 +1,6 @@
 """Farm jobs: bronze to silver to gold, the agri score, reports and action plans.
 
-Layers are stored once per application and input folder (see ``store``):
+Layers are stored once for each version of the input tables (see ``store``):
 ``combined`` (one row per farmer, unfilled), ``silver`` (filled), ``gold``
 (scored) and the gold ``calibration``. Later jobs read those files instead of
 re-running the shuffles that built them.
@@ -83,11 +83,11 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
 def _gold_build(spark: SparkSession, root: str):
     silver_rows = silver(spark, root)
     gold, calibration = scoring.fit_gold(silver_rows, silver_fill(spark, root))
-    gold_path = store.path_for(spark, root, "tables", "gold")
-    gold.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(gold_path)
+    gold_path = store.new_path_for(spark, root, "tables", "gold")
+    gold.select(*GOLD_COLUMNS).write.parquet(gold_path)
     calibration = scoring.with_thresholds(calibration, spark.read.parquet(gold_path))
-    calibration_path = store.path_for(spark, root, "tables", "calibration")
-    scoring.calibration_frame(spark, calibration).coalesce(1).write.mode("overwrite").parquet(
+    calibration_path = store.new_path_for(spark, root, "tables", "calibration")
+    scoring.calibration_frame(spark, calibration).coalesce(1).write.parquet(
         calibration_path
     )
     return gold_path, calibration_path, calibration

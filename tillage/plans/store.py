@@ -1,49 +1,69 @@
-"""Stored layers and models of one Spark application.
+"""Stored layers and models, kept for as long as their input files stay the same.
 
-A layer is written once to the shared folder (``spark.checkpoint.dir``) and
-read back, which cuts the lineage: later jobs start from files that survive a
-lost executor instead of recomputing the chain. Each stored item is keyed by
-the application id and the input folder, so different inputs never mix.
+A layer is written once to the shared folder (``spark.checkpoint.dir``) and read
+back, which cuts the lineage: later jobs start from files that survive a lost
+executor instead of recomputing the chain. Every stored item belongs to a version
+of the input tables, taken from their files' names, sizes and times, so rows that
+arrive later lead to a new build. Each build has a folder of its own.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillage.session import dataset_tag, work_dir
+from tillage.session import dataset_tag, shared_root
+
+INPUT_TABLES = "loan_applications,farm_details_raw,farm_environment_raw,loan_history"
 
 _lock = threading.RLock()
-_built: dict[tuple[str, str, str], object] = {}
+_built: dict[tuple[str, str, str, str], object] = {}
 
 
-def _key(spark: SparkSession, root: str, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, root, name)
+def input_version(spark: SparkSession, root: str) -> str:
+    """Fingerprint of the input files under ``root``; reads their names, not their content."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(f"{root.rstrip('/')}/{{{INPUT_TABLES}}}.parquet")
+    )
+    row = files.agg(
+        F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    ).first()
+    return "-".join(str(value) for value in row)
 
 
 def path_for(spark: SparkSession, root: str, *parts: str) -> str:
-    return work_dir(spark, dataset_tag(root), *parts)
+    """Where outputs of an input folder lie; the same for every application."""
+    return "/".join([shared_root(spark), "tillage", dataset_tag(root), *parts])
+
+
+def new_path_for(spark: SparkSession, root: str, *parts: str) -> str:
+    """A folder under ``path_for`` that nothing was written to yet."""
+    return f"{path_for(spark, root, *parts)}-{uuid.uuid4().hex}"
 
 
 def stored_table(
     spark: SparkSession, root: str, name: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Write ``build()`` as Parquet the first time, then read the stored table."""
-    path = path_for(spark, root, "tables", name)
-    with _lock:
-        key = _key(spark, root, name)
-        if key not in _built:
-            build().write.mode("overwrite").parquet(path)
-            _built[key] = path
-    return spark.read.parquet(path)
+    """Write ``build()`` as Parquet once for each version of the input, then read it."""
+
+    def write() -> str:
+        path = new_path_for(spark, root, "tables", name)
+        build().write.parquet(path)
+        return path
+
+    return spark.read.parquet(stored_value(spark, root, f"table {name}", write))
 
 
 def stored_value(spark: SparkSession, root: str, name: str, build: Callable[[], object]):
-    """Compute ``build()`` once per application and input folder (e.g. a model path)."""
+    """Compute ``build()`` once for each application and version of the input."""
     with _lock:
-        key = _key(spark, root, name)
+        key = (spark.sparkContext.applicationId, root, name, input_version(spark, root))
         if key not in _built:
             _built[key] = build()
         return _built[key]

@@ -7,6 +7,8 @@ keeps the name of the file it came from.
 from __future__ import annotations
 
 import time
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +19,13 @@ from tillage.operators.cleaning import normalize_columns
 
 # Timestamp text with microseconds and a UTC offset, e.g. 2024-01-01T03:22:06.806090Z.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# The same with any number of fractional digits up to six, or none.
+READ_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX"
 CORRUPT = "_corrupt_record"
 
 
-def read_applications(
-    spark: SparkSession, path: str, fmt: str = "parquet", timestamp_format: str = TIMESTAMP_FORMAT
-) -> DataFrame:
-    """Applications in CSV, JSON or Parquet with the declared application schema."""
-    reader = spark.read.schema(schemas.APPLICATIONS).format(fmt)
-    if fmt in ("csv", "json"):
-        reader = reader.option("timestampFormat", timestamp_format)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path)
-
-
 def parse_application_lines(
-    spark: SparkSession, path: str, timestamp_format: str = TIMESTAMP_FORMAT
+    spark: SparkSession, path: str, timestamp_format: str = READ_TIMESTAMP_FORMAT
 ) -> DataFrame:
     """Each JSON line of the files under ``path``: raw text, file name and parsed fields.
 
@@ -65,7 +57,7 @@ def ingest_applications(
     path: str,
     bronze_path: str,
     quarantine_path: str,
-    timestamp_format: str = TIMESTAMP_FORMAT,
+    timestamp_format: str = READ_TIMESTAMP_FORMAT,
 ) -> None:
     """Append well-formed delivered lines to bronze; malformed ones go to quarantine.
 
@@ -82,25 +74,45 @@ def ingest_applications(
     bad.write.mode("append").parquet(quarantine_path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under ``path``, by their header line."""
+    first_lines = (
+        spark.read.text(path)
+        .select("value", "_metadata.file_path", "_metadata.file_block_start")
+        .where("file_block_start = 0")
+        .groupBy("file_path")
+        .agg(F.first("value").alias("header"))
+    )
+    found: dict[str, list[str]] = {}
+    for row in first_lines.orderBy("file_path").collect():
+        found.setdefault(row["header"], []).append(unquote(row["file_path"]))
+    return found
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV files as bronze: every value as untrimmed text, names normalized.
 
-    An empty unquoted field is null; ``source_file`` is the name of each line's file.
+    Columns are matched by name, in whatever order a file has them; one that a file
+    lacks is null. Quotes inside quoted values are doubled. An empty unquoted field is
+    null; ``source_file`` is the name of each line's file.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
+        .option("escape", '"')
         # An empty unquoted field is null and a quoted empty field is an empty
         # string: the null marker is a character that never occurs in text.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
-        .csv(path)
     )
-    named = normalize_columns(raw)
-    return named.withColumn("source_file", F.col("_metadata.file_name"))
+    parts = [
+        normalize_columns(raw).withColumn("source_file", F.col("_metadata.file_name"))
+        for raw in (reader.csv(files) for files in _files_by_header(spark, path).values())
+    ]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def ingest_farm_bronze(spark: SparkSession, path: str, bronze_path: str) -> None:
@@ -122,6 +134,8 @@ def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> st
 def read_layer(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the newest version of a stored layer with the schema it was written with."""
     base = f"{root.rstrip('/')}/{name}"
-    versions = spark.read.format(fmt).load(base).select("version").distinct()
-    newest = versions.agg(F.max("version").alias("v")).first()["v"]
+    # From the files' names, so that a version without rows counts too.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(base)
+    version = F.regexp_extract("path", r"/version=(\d+)/", 1).cast("long")
+    newest = files.agg(F.max(version).alias("v")).first()["v"]
     return spark.read.format(fmt).load(f"{base}/version={newest}")
