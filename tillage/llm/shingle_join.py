@@ -120,8 +120,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     sets = saved(
         rows.where("n > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "doc_key", "n", "prefix")).alias("head"))
-        .select(F.monotonically_increasing_id().alias("id"), "digest", "head.*"),
+        .agg(
+            F.min(F.struct("doc_id", "doc_key", "n", "prefix")).alias("head"),
+            F.min("doc_id").alias("least_id"),  # not the head's where that is null
+        )
+        .select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "head.*"),
         "shingle-sets",
     )
     alike = Window.partitionBy("n", "prefix_key")
@@ -246,13 +249,9 @@ def _between(places: DataFrame, first: DataFrame, percent: int) -> DataFrame:
 
 def _classes_of_rows(rows: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
     """The smallest doc_id of each row's component."""
-    smallest = (
-        sets.select("id", "digest", "doc_id")
-        .join(classes, "id")
-        .select("digest", "component", "doc_id")
-    )
-    ids = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_digest = smallest.select("digest", "component").join(ids, "component").select("digest", "component_id")
+    labelled = sets.select("id", "digest", "least_id").join(classes, "id")
+    ids = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    by_digest = labelled.select("digest", "component").join(ids, "component").select("digest", "component_id")
     return rows.select("doc_id", "doc_key", F.col("n").alias("n_shingles"), "digest").join(
         by_digest, "digest", "left"
     ).select(
