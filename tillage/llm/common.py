@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,6 @@ def text_key(text: str | Column = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    """Join condition on (doc_id, doc_key) that also matches null ids."""
-    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["doc_key"] == right["doc_key"])
-
-
 def fold_number(name: str, modulus: int) -> Column:
     """Remainder of crc32 of an id written as text: a stable assignment of rows to folds."""
     return F.crc32(F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")) % modulus
@@ -65,3 +62,24 @@ def later_places(places: DataFrame) -> DataFrame:
         .drop("n")
     )
     return places.join(firsts, "hash").where(place > F.col("first"))
+
+
+def sent_if_small(df: DataFrame, label: str, most_rows: int = 500_000) -> DataFrame:
+    """Stored ``df`` of a few numbers a row, marked for broadcast if it has few enough rows.
+
+    The other side of a join then stays where it is; with more rows both are shuffled.
+    """
+    stored = saved(df, label)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
+_kept: dict[tuple, object] = {}
+
+
+def kept_by_worker(make: Callable, *args):
+    """``make(*args)``, kept by a Python worker for its next tasks until it needs another one."""
+    if (make, *args) not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        _kept[make, *args] = make(*args)
+    return _kept[make, *args]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillage.llm.common import later_places, read_documents, same_document, saved, text_key
+from tillage.llm.common import later_places, read_documents, saved, text_key
 
 RUN_LINES = 3
 
@@ -108,7 +108,7 @@ def remove_repeated_lines(
     The first copy stays. Rows that repeat both id and text are one document and keep
     equal texts. Blank lines, null and empty texts and documents of fewer lines stay as
     they are. A document all of whose lines are repeated gets an empty text. With
-    ``changed_only``, returns (doc_id, text, n_removed, first_doc_ids) of documents that
+    ``changed_only``, returns (doc_id, text, first_doc_ids) of documents that
     lose lines.
     """
 

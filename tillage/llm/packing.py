@@ -11,7 +11,6 @@ others are dealt anew to fewer islands until none can be saved.
 
 from __future__ import annotations
 
-import functools
 import random
 from array import array
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillage.llm.common import read_documents, saved, tokenizer_file
+from tillage.llm.common import kept_by_worker, read_documents, saved, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -33,7 +32,7 @@ ISLAND_PIECES = 3_000
 EPOCHS = 2
 GENERATIONS = 3
 FULL = 0.999  # sequences filled to this share are passed on whole
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII, without the apostrophe of contractions
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -95,12 +94,6 @@ class WordEncoder:
             known[word] = known[stem] + known[tail]
 
 
-@functools.cache
-def _encoder(tokenizer_json: bytes) -> WordEncoder:
-    """One encoder for each Python worker, so that its words serve all of the worker's tasks."""
-    return WordEncoder(tokenizer_json)
-
-
 def token_pieces(
     docs: DataFrame,
     tokenizer: str = "word_bpe_49k.json",
@@ -118,7 +111,7 @@ def token_pieces(
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = kept_by_worker(WordEncoder, model)
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch = whole.slice(first, 256)

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillage.llm.common import read_documents, saved, text_key
+from tillage.llm.common import kept_by_worker, read_documents, saved, sent_if_small, text_key
 from tillage.llm.components import connected_components
-from tillage.llm.shingles import shared_shingler
+from tillage.llm.shingles import Shingler
 
 # Shingles put last in the prefix order: those in this share of a block of documents.
 FREQUENT_SHARE = 0.0005
@@ -40,7 +40,7 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = shared_shingler(words)
+        shingler = kept_by_worker(Shingler, words)
         held: list[np.ndarray] = []
         size = 0
 
@@ -75,7 +75,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
 
     @F.arrow_udf("struct<n: int, digest: binary, prefix: array<long>>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shingler = shared_shingler(words)
+        shingler = kept_by_worker(Shingler, words)
         for texts in batches:
             sizes, digests, prefixes = [], [], []
             for text in texts.cast(pa.binary()):
@@ -184,7 +184,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
 
     @F.arrow_udf("array<long>")
     def shingled(texts: pa.Array) -> pa.Array:
-        shingler = shared_shingler(words)
+        shingler = kept_by_worker(Shingler, words)
         found = [shingler.shingles(text.as_py()) for text in texts.cast(pa.binary())]
         return pa.array(found, pa.list_(pa.int64()))
 
@@ -192,7 +192,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = sets.select("id", F.col("doc_id").alias("_doc_id"), F.col("doc_key").alias("_doc_key"))
     same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_key(docs["text"]) == F.col("_doc_key"))
-    texts = docs.select("doc_id", "text").join(wanted.join(paired, "id"), same)
+    wanted = sent_if_small(wanted.join(paired, "id"), "paired-documents")
+    texts = docs.select("doc_id", "text").join(wanted, same)
     compared = texts.select("id", shingled("text").alias("shingles")).dropDuplicates(["id"])
     compared = saved(compared, "compared-sets")
     one = compared.select(F.col("id").alias("a"), F.col("shingles").alias("one"))

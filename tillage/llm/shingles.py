@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
      0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3],
@@ -50,8 +48,3 @@ class Shingler:
         total ^= total >> np.uint64(29)
         return np.unique(total >> np.uint64(1)).astype(np.int64)
 
-
-@functools.cache
-def shared_shingler(size: int) -> Shingler:
-    """One shingler for each Python worker, so that its words serve all of the worker's tasks."""
-    return Shingler(size)

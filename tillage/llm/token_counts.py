@@ -7,7 +7,6 @@ and their counts are appended, so a recrawl pays for new text alone.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -16,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm.common import read_documents, tokenizer_file
+from tillage.llm.common import kept_by_worker, read_documents, tokenizer_file
 from tillage.session import dataset_tag, work_dir
 
 CACHE_SCHEMA = "tokenizer binary, content binary, n_tokens long"
@@ -24,7 +23,6 @@ CACHE_SCHEMA = "tokenizer binary, content binary, n_tokens long"
 ENCODE_ROWS = 64
 
 
-@functools.cache
 def encoder(name: str, model: bytes):
     """Function from a list of texts to their token counts, for a .json or .model file."""
     if name.endswith(".model"):
@@ -44,7 +42,7 @@ def encoder(name: str, model: bytes):
 
 def _count_misses(name: str, model: bytes, version: bytes):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(name, model)
+        encode = kept_by_worker(encoder, name, model)
         for batch in batches:
             counts: list[int] = []
             for at in range(0, batch.num_rows, ENCODE_ROWS):
