@@ -315,3 +315,34 @@ def district_risk_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count("approved").alias("labelled"),
         F.avg("approved").alias("approved_share"),
     )
+
+
+def channel_latency_report(spark: SparkSession, root: str, late_hours: float = 24.0) -> DataFrame:
+    """Hours from submission to first arrival for each channel, and the share that came late.
+
+    Corrections arrive later by nature, so only an application's first row counts.
+    """
+    path = f"{root.rstrip('/')}/loan_applications.parquet"
+    first = F.min(F.struct("ingested_at", "submitted_at", "channel")).alias("first")
+    arrivals = (
+        spark.read.schema(schemas.APPLICATIONS).parquet(path)
+        .where(F.col("application_id").isNotNull() & F.col("ingested_at").isNotNull())
+        .groupBy("application_id")
+        .agg(first)
+        .select("first.*")
+    )
+    micros = F.unix_micros("ingested_at") - F.unix_micros("submitted_at")
+    timed = arrivals.withColumn("hours", micros / 3.6e9)
+    quantiles = F.percentile_approx("hours", [0.5, 0.9, 0.99], 10_000)
+    return (
+        timed.groupBy("channel")
+        .agg(
+            F.count("*").alias("applications"),
+            F.avg(F.when(F.col("hours") > late_hours, 1.0).otherwise(0.0)).alias("late_share"),
+            quantiles.alias("q"),
+        )
+        .select(
+            "channel", "applications", "late_share",
+            *[F.col("q")[i].alias(f"p{p}_hours") for i, p in enumerate((50, 90, 99))],
+        )
+    )

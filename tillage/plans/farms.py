@@ -287,3 +287,26 @@ def generate_farm_advice(spark: SparkSession, root: str, client_factory=None) ->
     return advice.generate_text(rows, "prompt", "plan_text", client_factory).select(
         "farmer_id", "advice", "advice_source"
     )
+
+
+def farmer_loan_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Open and defaulted principal of every borrower, with the agri score where there is one.
+
+    Loans are reduced to one row each first, so a farmer with very many spreads over tasks.
+    """
+    status = F.lower(F.trim("status"))
+
+    def principal(of: str):
+        return F.coalesce(F.sum(F.when(F.col("status") == of, F.col("principal"))), F.lit(0)).cast("bigint")
+
+    exposure = (
+        loan_book(spark, root)
+        .where(F.col("farmer_id").isNotNull())
+        .distinct()
+        .select("farmer_id", "principal", status.alias("status"))
+        .groupBy("farmer_id")
+        .agg(principal("active").alias("open_principal"), principal("defaulted").alias("defaulted_principal"))
+    )
+    scores = gold(spark, root).select("farmer_id", "synthetic_agri_cibil")
+    band = (F.floor(F.col("synthetic_agri_cibil") / 50) * 50).cast("int")
+    return exposure.join(scores, "farmer_id", "left").withColumn("band_start", band)
