@@ -2,8 +2,9 @@
 
 If two sets are similar enough, the rarest few shingles of each (its prefix) have one
 in common. Documents with equal prefix and size form one group, and only groups are
-paired, through the shingles of their prefixes. A pair is dropped at once where sizes
-and places in the prefix rule the similarity out; the others are compared exactly.
+paired, through the shingles of their prefixes. A pair is dropped at once where sizes,
+places in the prefix or the sketches of both sets rule the similarity out; the others are
+compared exactly.
 
 Links are only needed between documents not yet known to belong together. So each
 group is first compared with the likeliest original of every shared shingle, and then
@@ -30,6 +31,8 @@ FREQUENT_SHARE = 0.0005
 # The most of them to send to every task. The order only matters for speed.
 MAX_FREQUENT = 500_000
 BLOCK_SHINGLES = 4_000_000
+# A sketch counts a set's shingles by this remainder of their hash.
+SKETCH_PARTS = 128
 
 
 def _frequent(docs: DataFrame, words: int) -> np.ndarray:
@@ -69,37 +72,42 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Size, digest and prefix of each document's shingle set."""
+    """Size, digest, prefix and sketch of each document's shingle set.
+
+    Prefixes keep 32 bits of a shingle: two that share them only add a pair to compare.
+    """
     order = np.argsort(frequent)
     shingles = frequent[order]
 
-    @F.arrow_udf("struct<n: int, digest: binary, prefix: array<long>>")
+    @F.arrow_udf("struct<n: int, digest: binary, prefix: array<int>, sketch: array<int>>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = kept_by_worker(Shingler, words)
         for texts in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, sketches = [], [], [], []
             for text in texts.cast(pa.binary()):
                 own = shingler.shingles(text.as_py())
                 length = len(own) - (len(own) * percent + 99) // 100 + 1 if len(own) else 0
                 sizes.append(len(own))
                 digests.append(xxh3_128_digest(own.tobytes()))
+                sketches.append(np.bincount(own % SKETCH_PARTS, minlength=SKETCH_PARTS))
                 if len(shingles):
                     at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                     often = shingles[at] == own
                     last = own[often][np.argsort(order[at[often]])]
                     own = np.concatenate([own[~often], last])
-                prefixes.append(own[:length])
+                prefixes.append((own[:length] >> 31).astype(np.int32))
             yield pa.StructArray.from_arrays(
                 [
                     pa.array(sizes, pa.int32()),
                     pa.array(digests, pa.binary()),
-                    pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(prefixes, pa.list_(pa.int32())),
+                    pa.array(sketches, pa.list_(pa.int32())),
                 ],
-                names=["n", "digest", "prefix"],
+                names=["n", "digest", "prefix", "sketch"],
             )
 
     found = docs.select(F.col("doc_id").cast("long"), text_key().alias("doc_key"), measured("text").alias("set"))
-    return found.select("doc_id", "doc_key", "set.n", "set.digest", "set.prefix")
+    return found.select("doc_id", "doc_key", "set.n", "set.digest", "set.prefix", "set.sketch")
 
 
 def _possible(percent: int, common: Column, one: Column, other: Column) -> Column:
@@ -121,10 +129,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         rows.where("n > 0")
         .groupBy("digest")
         .agg(
-            F.min(F.struct("doc_id", "doc_key", "n", "prefix")).alias("head"),
+            F.min(F.struct("doc_id", "doc_key", "n", "prefix", "sketch")).alias("head"),
             F.min("doc_id").alias("least_id"),  # not the head's where that is null
+            F.count("*").alias("holders"),
         )
-        .select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "head.*"),
+        .select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "holders", "head.*"),
         "shingle-sets",
     )
     alike = Window.partitionBy("n", "prefix_key")
@@ -180,7 +189,11 @@ def _labels(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough; only their texts are read again."""
+    """The pairs (a, b) whose whole sets are similar enough; only their texts are read again.
+
+    Sets can't have more in common than their sketches, which drops most pairs that merely
+    share a passage.
+    """
 
     @F.arrow_udf("array<long>")
     def shingled(texts: pa.Array) -> pa.Array:
@@ -188,14 +201,30 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
         found = [shingler.shingles(text.as_py()) for text in texts.cast(pa.binary())]
         return pa.array(found, pa.list_(pa.int64()))
 
-    pairs = saved(pairs, "pairs")
+    def sketched(name: str) -> DataFrame:
+        return sets.select(F.col("id").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+
+    most = F.aggregate(
+        F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.least(x, y)),
+        F.lit(0),
+        lambda total, part: total + part,
+    )
+    possible = (
+        pairs.join(sketched("a"), "a")
+        .join(sketched("b"), "b")
+        .where(_possible(percent, most, F.col("of_a.n"), F.col("of_b.n")))
+    )
+    pairs = saved(possible.select("a", "b"), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = sets.select("id", F.col("doc_id").alias("_doc_id"), F.col("doc_key").alias("_doc_key"))
+    wanted = sets.select(
+        "id", "holders", F.col("doc_id").alias("_doc_id"), F.col("doc_key").alias("_doc_key")
+    )
     same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_key(docs["text"]) == F.col("_doc_key"))
     wanted = sent_if_small(wanted.join(paired, "id"), "paired-documents")
-    texts = docs.select("doc_id", "text").join(wanted, same)
-    compared = texts.select("id", shingled("text").alias("shingles")).dropDuplicates(["id"])
-    compared = saved(compared, "compared-sets")
+    texts = docs.select("doc_id", "text").join(wanted, same).select("id", "holders", "text")
+    # Only a set that several rows hold can come from a repeated row.
+    once = texts.where("holders = 1").unionByName(texts.where("holders > 1").dropDuplicates(["id"]))
+    compared = saved(once.select("id", shingled("text").alias("shingles")), "compared-sets")
     one = compared.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = compared.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("one", "other"))
