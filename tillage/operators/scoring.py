@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillage import settings
@@ -40,9 +40,13 @@ def metric_ranges(
     return {m: (row[f"{m}__lo"], row[f"{m}__hi"]) for m in metrics}
 
 
-def component(value: str, lo: float | None, hi: float | None):
+def _column(value: str | Column) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def component(value: str | Column, lo: float | None, hi: float | None):
     """(x - lo) / (hi - lo) clamped to 0..1; 0.5 for a constant metric; null for null x."""
-    x = F.col(value).cast("double")
+    x = _column(value).cast("double")
     if lo is None or hi is None:
         return F.lit(None).cast("double")
     if hi == lo:
@@ -62,15 +66,23 @@ def scale_metrics(
 
 def composite(
     weights: Sequence[tuple[str, float]] = settings.SCORE_WEIGHTS,
-    names: Mapping[str, str] = settings.COMPONENT_NAMES,
+    names: Mapping[str, str | Column] = settings.COMPONENT_NAMES,
     scale: int = settings.COMPOSITE_SCALE,
 ):
     """floor(weighted sum * scale + 0.5) as BIGINT, summed in weight order; null if any part is."""
+    return F.floor(weighted_sum(weights, names) * F.lit(float(scale)) + F.lit(0.5)).cast("bigint")
+
+
+def weighted_sum(
+    weights: Sequence[tuple[str, float]] = settings.SCORE_WEIGHTS,
+    names: Mapping[str, str | Column] = settings.COMPONENT_NAMES,
+) -> Column:
+    """Component scores times their weights, added in weight order."""
     total = None
     for metric, weight in weights:
-        term = F.lit(float(weight)) * F.col(names[metric])
+        term = F.lit(float(weight)) * _column(names[metric])
         total = term if total is None else total + term
-    return F.floor(total * F.lit(float(scale)) + F.lit(0.5)).cast("bigint")
+    return total
 
 
 def weighted_score(df: DataFrame, weights=settings.SCORE_WEIGHTS) -> DataFrame:
@@ -351,3 +363,55 @@ def score_new_farms(
     )
     scored = weighted_score(scale_metrics(filled, calibration.ranges))
     return score_with_thresholds(scored, calibration.thresholds, output)
+
+
+def raises_to_next_band(
+    farms: DataFrame,
+    calibration: Calibration,
+    metrics: Sequence[str] = settings.CHANGEABLE_METRICS,
+    band: int = settings.SCORE_BAND,
+) -> DataFrame:
+    """How much more of each metric alone lifts a farm's score into a higher band.
+
+    One row (farmer_id, metric, synthetic_agri_cibil, change, new_score) for each farm and
+    metric. ``change`` is the smallest whole number that does, null if none does. Like
+    ``score_new_farms`` this is a projection: the amount follows from the composite at
+    which the next band begins, and its neighbours are scored to settle rounding.
+    """
+    scored = score_new_farms(farms, calibration)
+    begins: dict[int, float] = {}
+    for score, smallest in calibration.thresholds:
+        begins[score // band] = min(smallest, begins.get(score // band, smallest))
+    target = F.lit(None).cast("double")
+    for lower, higher in zip(sorted(begins), sorted(begins)[1:], strict=False):
+        target = F.when(F.col("band") == lower, begins[higher]).otherwise(target)
+    scored = scored.withColumn("band", F.floor(F.col("synthetic_agri_cibil") / band)).withColumn("target", target)
+
+    def composite_with(metric: str, change: Column) -> Column:
+        part = component(F.col(metric) + change, *calibration.ranges[metric])
+        return composite(names={**settings.COMPONENT_NAMES, metric: part})
+
+    def smallest_change(metric: str) -> Column:
+        lo, hi = calibration.ranges[metric]
+        if lo is None or lo == hi:
+            return F.lit(None).cast("bigint")
+        lacking = (F.col("target") - 0.5) / settings.COMPOSITE_SCALE - weighted_sum()
+        part = F.col(settings.COMPONENT_NAMES[metric]) + lacking / dict(settings.SCORE_WEIGHTS)[metric]
+        about = F.ceil(part * (hi - lo) + lo - F.col(metric))
+        near = F.transform(F.array(*map(F.lit, range(-2, 3))), lambda step: F.greatest(about + step, F.lit(1)))
+        enough = F.filter(near, lambda change: composite_with(metric, change) >= F.col("target"))
+        return F.get(enough, 0).cast("bigint")
+
+    changes = scored.withColumns({f"{m}_change": smallest_change(m) for m in metrics})
+    options = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"{m}_change").alias("change"),
+            F.when(F.col(f"{m}_change").isNotNull(), composite_with(m, F.col(f"{m}_change"))).alias("composite"),
+        )
+        for m in metrics
+    ]
+    rows = changes.select("farmer_id", "synthetic_agri_cibil", F.inline(F.array(*options)))
+    return score_with_thresholds(rows, calibration.thresholds, "new_score").select(
+        "farmer_id", "metric", "synthetic_agri_cibil", "change", "new_score"
+    )

@@ -268,6 +268,11 @@ def farm_advice(spark: SparkSession, root: str) -> DataFrame:
     return _with_actions(gold(spark, root)).select("farmer_id", "actions")
 
 
+def farm_advice_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """By how much each farmer has to raise a changeable metric to reach a higher score band."""
+    return scoring.raises_to_next_band(combined(spark, root), calibration(spark, root))
+
+
 def farm_advice_prompts(spark: SparkSession, root: str) -> DataFrame:
     return _with_actions(gold(spark, root)).select(
         "farmer_id", advice.farm_prompt().alias("prompt")

@@ -124,6 +124,7 @@ CHANGEABLE_METRICS = ("crop_yield", "soil_quality", "fertilizer_usage")
 # Synthetic agri credit score: range and skew-normal design target.
 SCORE_LOW = 300
 SCORE_HIGH = 900
+SCORE_BAND = 50
 SCORE_MEAN = 725.0
 SCORE_SD = 75.0
 SCORE_SHAPE = -4.0
