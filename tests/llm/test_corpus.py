@@ -99,7 +99,7 @@ def test_one_row_of_each_class_stays(docs, no_docs, rows):
     assert shingle_join.keep_one_of_each_class(no_docs).count() == 0
 
 
-def plain_lines(rows, size: int) -> dict:
+def plain_lines(rows, size: int, words: int) -> dict:
     """Lines left of each document, by checking every run against all earlier ones."""
     documents = sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0))
     seen, left = set(), {}
@@ -107,25 +107,36 @@ def plain_lines(rows, size: int) -> dict:
         lines = (text or "").split("\n")
         full = [i for i, line in enumerate(lines) if line.strip()]
         gone = set()
-        for at in range(len(full) - size + 1):
-            run = tuple(lines[i].strip() for i in full[at : at + size])
+        for at, end in [(a, a + n) for a in range(len(full)) for n in range(1, size + 1) if a + n <= len(full)]:
+            run = tuple(lines[i].strip() for i in full[at:end])
+            if len(run) < size and len(" ".join(run).split()) < words:
+                continue
             if run in seen:
-                gone.update(full[at : at + size])
+                gone.update(full[at:end])
             seen.add(run)
         left[doc_id, text] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return left
 
 
-def test_repeated_lines_go_from_later_documents(docs, no_docs, rows):
+@pytest.mark.parametrize(("size", "words"), [(3, 10**9), (3, 8), (4, 30)])
+def test_repeated_lines_go_from_later_documents(docs, no_docs, rows, size, words):
     rows = [r for r in rows if r[0] != 9]  # two texts under one id have no order of their own
-    left = plain_lines(rows, 3)
-    found = line_dedup.remove_repeated_lines(docs.where("doc_id is null or doc_id <> 9"), 3)
+    left = plain_lines(rows, size, words)
+    found = line_dedup.remove_repeated_lines(docs.where("doc_id is null or doc_id <> 9"), size, words)
     assert found.columns == docs.columns
     assert pairs(found.select("doc_id", "text")) == Counter((r[0], left[r]) for r in rows)
     assert any(t != kept for (_, t), kept in left.items())
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_one_or_two_long_lines_are_a_run(spark):
+    long_one, other = " ".join(WORDS[:30]), " ".join(WORDS[30:35])
+    texts = [f"{long_one}\nshort\n{other}", f"own\n{long_one}\nshort", f"{other}\nown", "私たちは毎日この道を歩く", "はい\n私たちは毎日この道を歩く"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    left = dict(line_dedup.remove_repeated_lines(made).select("doc_id", "text").collect())
+    assert left == {0: texts[0], 1: "own", 2: texts[2], 3: texts[3], 4: "はい"}
+
+
 def test_passages_go_from_later_documents_only(spark, no_docs):
     chance = random.Random(3)
     shared, long_one = prose(chance, 8).replace("\n", " "), " ".join(chance.choices(WORDS, k=80))

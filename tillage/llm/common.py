@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,32 @@ from pyspark.sql import functions as F
 from tillage.session import work_dir
 
 
+# Thai, Lao, Burmese, Khmer, Kana and Han are written without spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+def count_words(text: str) -> int:
+    """Words between white space; in scripts without spaces every character counts as one."""
+    return len(text.split()) if text.isascii() else len(_WORD.findall(text))
+
+
+def shortest_runs(parts: int, enough: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """Shortest runs (first, end) that are ``enough``, from each of ``parts`` on and up to each.
+
+    Together they cover every run that is enough to its first and last part. A run
+    has to stay enough when it grows, and an empty one must not be.
+    """
+    first = 0
+    for end in range(1, parts + 1):
+        begun = first
+        while enough(first, end):
+            yield first, end
+            first += 1
+        if first and first == begun:
+            yield first - 1, end
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder every executor shares and read it back.
 

@@ -1,15 +1,17 @@
 """Removal of line runs that stood in an earlier document.
 
-Every window of ``run_lines`` consecutive lines picks its smallest line hash as a
-fingerprint (winnowing). Copies of a run pick the same fingerprint, so only
-fingerprints that occur twice need a closer look. From each of those the match is
-extended both ways: the runs around it are compared by hash, and all lines of a
-run that occurred before are deleted.
+A run is long enough to delete with a few lines, or with a few words however few its
+lines are. Every shortest run picks its smallest line hash as a fingerprint
+(winnowing). Copies of a run pick the same fingerprint, so only fingerprints that
+occur twice need a closer look. The runs around each of those are compared by hash,
+and all lines of a run that occurred before are deleted.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,34 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillage.llm.common import later_places, read_documents, saved, text_key
+from tillage.llm.common import count_words, later_places, read_documents, saved, shortest_runs, text_key
 
-RUN_LINES = 3
+RUN_LINES = 3  # lines that make a run, whatever their length
+RUN_WORDS = 8  # words that make a run of fewer lines; shorter lines are often equal by chance
 
-MARKS = "doc_id long, doc_key long, mark long, at int, first_run int, runs array<long>"
+MARKS = "doc_id long, doc_key long, mark long, runs array<struct<hash: long, at: int, size: int>>"
 
 
-def fingerprints(text: str | None, run_lines: int) -> list[tuple[int, int, int, list[int]]]:
-    """Winnowed lines of ``text``: hash, place, first run that picked it, hashes of its runs.
+def fingerprints(
+    text: str | None, run_lines: int, run_words: int
+) -> list[tuple[int, list[tuple[int, int, int]]]]:
+    """Winnowed lines of ``text``: hash, and the runs that picked it (hash, first line, lines).
 
     Places count lines that aren't blank; white space at a line's ends doesn't matter.
     """
     lines = [line for line in map(str.strip, (text or "").split("\n")) if line]
     hashes = [xxh3_64_intdigest(line) >> 1 for line in lines]
-    found: list[tuple[int, int, int, list[int]]] = []
-    for first in range(len(hashes) - run_lines + 1):
-        run = hashes[first : first + run_lines]
+    words = [0, *accumulate(map(count_words, lines))]
+
+    def enough(first: int, end: int) -> bool:
+        return end - first >= run_lines or words[end] - words[first] >= run_words
+
+    found: dict[tuple[int, int], list[tuple[int, int, int]]] = defaultdict(list)
+    for first, end in shortest_runs(len(lines), enough):
+        run = hashes[first:end]
         mark = min(run)
-        at = first + run.index(mark)
-        if not found or found[-1][1] != at:
-            found.append((mark, at, first, []))
-        found[-1][3].append(xxh3_64_intdigest(np.array(run, "<i8").tobytes()) >> 1)
-    return found
+        whole = xxh3_64_intdigest(np.array(run, "<i8").tobytes()) >> 1
+        found[mark, first + run.index(mark)].append((whole, first, end - first))
+    return [(mark, runs) for (mark, _), runs in found.items()]
 
 
-def _cut(text: str, runs: list[int], run_lines: int) -> str:
-    """``text`` without the lines of the runs that start at the given places."""
-    gone = {line for first in runs for line in range(first, first + run_lines)}
+def _cut(text: str, runs: list[dict[str, int]]) -> str:
+    """``text`` without the lines of the given runs."""
+    gone = {line for run in runs for line in range(run["at"], run["at"] + run["size"])}
     kept, at = [], 0
     for line in text.split("\n"):
         if line.strip():
@@ -55,11 +63,11 @@ def _cut(text: str, runs: list[int], run_lines: int) -> str:
     return "\n".join(kept)
 
 
-def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
+def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """Documents with runs of lines that occur earlier: (doc_id, doc_key, runs, first_doc_ids).
 
-    "Earlier" is by doc_id (nulls first), then by place. ``runs`` has the first line of
-    each run; ``first_doc_ids`` the documents that keep their copy.
+    "Earlier" is by doc_id (nulls first), then by place. ``runs`` has the first line
+    and the number of lines of each run; ``first_doc_ids`` the documents that keep their copy.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +80,12 @@ def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
                     batch.column("text"),
                     strict=True,
                 )
-                for found in fingerprints(text.as_py(), run_lines)
+                for found in fingerprints(text.as_py(), run_lines, run_words)
             ]
             if rows:
-                longs = pa.list_(pa.int64())
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), longs)
-                names = ["doc_id", "doc_key", "mark", "at", "first_run", "runs"]
+                run = pa.struct({"hash": pa.int64(), "at": pa.int32(), "size": pa.int32()})
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(run))
+                names = ["doc_id", "doc_key", "mark", "runs"]
                 columns = zip(*rows, strict=True)
                 yield pa.record_batch(
                     [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names
@@ -86,38 +94,35 @@ def repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long"), text_key().alias("doc_key"), "text")
     marks = saved(keyed.mapInArrow(mark, MARKS), "line-marks")
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    around = marks.join(shared, "mark").select(
-        "doc_id", "doc_key", "first_run", F.posexplode("runs").alias("next", "hash")
-    )
-    runs = around.select("hash", "doc_id", "doc_key", (F.col("first_run") + F.col("next")).alias("at"))
+    runs = marks.join(shared, "mark").select("doc_id", "doc_key", F.inline("runs"))
     return (
         later_places(runs)
         .groupBy("doc_id", "doc_key")
         .agg(
-            F.array_sort(F.collect_set("at")).alias("runs"),
+            F.array_sort(F.collect_set(F.struct("at", "size"))).alias("runs"),
             F.array_sort(F.collect_set("first.doc_id")).alias("first_doc_ids"),
         )
     )
 
 
 def remove_repeated_lines(
-    docs: DataFrame, run_lines: int = RUN_LINES, changed_only: bool = False
+    docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS, changed_only: bool = False
 ) -> DataFrame:
-    """``docs`` (doc_id, text, any more) without runs of ``run_lines`` or more repeated lines.
+    """``docs`` (doc_id, text, any more) without repeated runs of lines.
 
-    The first copy stays. Rows that repeat both id and text are one document and keep
-    equal texts. Blank lines, null and empty texts and documents of fewer lines stay as
-    they are. A document all of whose lines are repeated gets an empty text. With
-    ``changed_only``, returns (doc_id, text, first_doc_ids) of documents that
-    lose lines.
+    A run has at least ``run_lines`` lines or ``run_words`` words. The first copy stays.
+    Rows that repeat both id and text are one document and keep equal texts. Blank lines,
+    null and empty texts and documents too short for a run stay as they are. A document
+    all of whose lines are repeated gets an empty text. With ``changed_only``, returns
+    (doc_id, text, first_doc_ids) of documents that lose lines.
     """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         pairs = zip(texts, runs.to_pylist(), strict=True)
-        return pa.array([t.as_py() if r is None else _cut(t.as_py(), r, run_lines) for t, r in pairs], pa.string())
+        return pa.array([t.as_py() if r is None else _cut(t.as_py(), r) for t, r in pairs], pa.string())
 
-    repeated = repeated_runs(docs, run_lines).withColumnsRenamed(
+    repeated = repeated_runs(docs, run_lines, run_words).withColumnsRenamed(
         {"doc_id": "_doc_id", "doc_key": "_doc_key", "runs": "_runs", "first_doc_ids": "_first"}
     )
     same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_key(docs["text"]) == F.col("_doc_key"))
