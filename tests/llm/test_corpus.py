@@ -228,6 +228,15 @@ def test_page_text_without_furniture_and_site_template(spark):
     assert found == {**{i: f"Über {i} Onetwo <{i}> end" for i in range(8)}, 100: "a & b c", 101: "", 102: "", 103: "deep"}
 
 
+def test_template_of_one_section_goes_on_a_large_host(spark):
+    box = "<div><span>Write to this section</span></div>"
+    rows = [(i, f"http://a.org/{i}", f"<article><p>Text {i}</p>{box if i < 6 else ''}</article>") for i in range(60)]
+    rows += [(i, f"http://b.org/{i}", f"<article><p>Same text</p>{box}</article>") for i in range(60, 70)]
+    pages = spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")
+    found = dict(page_text.extract_main_text(pages).select("page_id", "text").collect())
+    assert found == {i: f"Text {i}" if i < 60 else "Same text Write to this section" for i in range(70)}
+
+
 def test_packed_pieces_are_the_tokens_of_each_document(spark, docs, no_docs, rows):
     from tokenizers import Tokenizer
 

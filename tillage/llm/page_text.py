@@ -4,7 +4,7 @@ A page's text is what stands in its <article> or <main>, or in the whole body if
 it has neither, without elements whose tag, class, id or role marks them as page
 furniture. What is left can still hold a site's template (a share box, a standing
 note), so element subtrees are hashed, counted for each host, and deleted where
-they recur over many of the host's pages.
+they recur on several different pages of the host.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillage.llm.common import saved
+from tillage.llm.common import saved, sent_if_small
 
 MIN_PAGES = 5  # different pages of a host that must share a subtree
-MIN_SHARE = 0.2  # and their least share of the host's different pages
+MAX_SENT = 100_000  # pages whose template is sent to every task; with more, pages are shuffled
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
@@ -180,13 +180,11 @@ def _host() -> Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]*:?//([^/?#]*)", 1), F.lit("")))
 
 
-def extract_main_text(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Rows (page_id, url, text) for each row of ``pages`` (page_id, url, html).
 
-    A subtree is template where at least ``min_pages`` pages of the host, and
-    ``min_share`` of them, hold it; pages with equal text count once, so copies of
+    A subtree is template where at least ``min_pages`` pages of the host hold it,
+    however many pages the host has; pages with equal text count once, so copies of
     one article don't make its parts look like template. Null or empty html gives
     an empty text. Pages whose url names no host are taken as one host.
     """
@@ -207,26 +205,26 @@ def extract_main_text(
         pairs = zip(htmls, templates.to_pylist(), strict=True)
         return pa.array([main_text(h.as_py(), frozenset(t or ())) for h, t in pairs], pa.string())
 
-    parsed = pages.select(_host().alias("host"), subtrees("html").alias("found"))
-    different = saved(
-        parsed.select("host", "found.page", "found.subtrees").dropDuplicates(["host", "page"]),
-        "page-subtrees",
-    )
-    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
-    # At most 1 / min_share times the subtrees of a page can pass: the list stays short.
+    page = [_host().alias("host"), F.xxhash64("html").alias("html_key")]
+    parsed = pages.select(*page, subtrees("html").alias("found"))
+    stored = saved(parsed.select("host", "html_key", "found.*"), "page-subtrees")
+    held = stored.select("host", "html_key", "page", F.explode("subtrees").alias("subtree"))
     templates = (
-        different.select("host", F.explode("subtrees").alias("subtree"))
+        held.select("host", "subtree", "page")
+        .distinct()
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("holders"))
         .where(F.col("holders") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("holders") >= min_share * F.col("pages"))
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("template"))
+    )
+    # Each page gets only the template it holds itself, however much its host has.
+    own = (
+        held.join(templates, ["host", "subtree"])
+        .groupBy("host", "html_key")
+        .agg(F.collect_set("subtree").alias("template"))
     )
     return (
-        pages.select("page_id", "url", "html", _host().alias("host"))
-        .join(templates, "host", "left")
+        pages.select("page_id", "url", "html", *page)
+        .join(sent_if_small(own, "page-templates", MAX_SENT), ["host", "html_key"], "left")
         .select("page_id", "url", text("html", "template").alias("text"))
     )
 
