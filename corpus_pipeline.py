@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm.common import read_documents
+from tillage.llm.common import read_documents, text_key
 from tillage.llm.decontamination import find_benchmark_passages
 from tillage.llm.language_id import UNKNOWN, learn_profiles, predict_language
 from tillage.llm.line_dedup import remove_repeated_lines
@@ -42,8 +42,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    held = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(held, docs["doc_id"].eqNullSafe(F.col("_held")), "left_anti")
+    found = find_benchmark_passages(docs, benchmark)
+    held = found.select(F.col("doc_id").alias("_held"), F.col("doc_key").alias("_held_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("_held")) & (text_key(docs["text"]) == F.col("_held_key"))
+    return docs.join(held, same, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

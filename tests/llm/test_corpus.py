@@ -315,6 +315,15 @@ def test_neighbours_equal_brute_force_but_for_few(spark):
     assert nearest.nearest_neighbours(table.where("false")).count() == 0
 
 
+def test_clean_texts_stay_beside_one_with_a_benchmark_item(spark, tmp_path):
+    item = " ".join(WORDS[:20])
+    spark.createDataFrame([(1, item)], "item_id LONG, text STRING").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"So {item}"), (None, "clean"), (5, item), (5, "clean too"), (6, None)]
+    made = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    left = corpus_pipeline.drop_benchmark_passages(spark, made, str(tmp_path))
+    assert pairs(left) == Counter([rows[1], rows[3], rows[4]])
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     item = docs.where("doc_id = 20").select(F.lit(1).cast("long").alias("item_id"), "text")

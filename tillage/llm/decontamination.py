@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm.common import read_documents
+from tillage.llm.common import read_documents, text_key
 
 ERROR_RATE = 0.15  # edits allowed for each word of an item
 MIN_WORDS = 8  # shorter items prove nothing and are not searched
 BLOCK_ITEMS = 20_000  # items searched in one pass over the documents
 
-MATCH = "doc_id long, item_id long, distance int, first_word int, n_words int, passage string"
+MATCH = "doc_id long, doc_key long, item_id long, distance int, first_word int, n_words int, passage string"
 _SYMBOLS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 _GAPS = re.compile(r"[\W_]+")
 
@@ -135,7 +135,7 @@ def find_benchmark_passages(
     """One row for each document (doc_id, text) and benchmark item (item_id, text) it holds.
 
     Gives the closest match: its edits, its place among the document's words and
-    its words. Case and punctuation don't count. Null or empty texts and items under
+    its words; ``doc_key`` tells texts under one doc_id apart. Case and punctuation don't count. Null or empty texts and items under
     ``min_words`` words match nothing; repeated rows each count. Only ``block_items``
     items are in memory at once: a larger benchmark takes more passes.
     """
@@ -150,21 +150,22 @@ def find_benchmark_passages(
         def search(batches: Iterator[pa.RecordBatch], rows=rows) -> Iterator[pa.RecordBatch]:
             searcher = Searcher(rows, error_rate, min_words)
             for batch in batches:
-                ids = batch.column("doc_id").to_pylist()
+                ids, keys = batch.column("doc_id").to_pylist(), batch.column("doc_key").to_pylist()
                 matches = [
-                    (doc_id, *match)
-                    for doc_id, text in zip(ids, batch.column("text"), strict=True)
+                    (doc_id, key, *match)
+                    for doc_id, key, text in zip(ids, keys, batch.column("text"), strict=True)
                     for match in searcher.find(text.as_py())
                 ]
                 if matches:
                     columns = zip(*matches, strict=True)
-                    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string())
+                    types = (*[pa.int64()] * 3, *[pa.int32()] * 3, pa.string())
                     names = [field.split()[0] for field in MATCH.split(", ")]
                     yield pa.record_batch(
                         [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names
                     )
 
-        part = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, MATCH)
+        keyed = docs.select(F.col("doc_id").cast("long"), text_key().alias("doc_key"), "text")
+        part = keyed.mapInArrow(search, MATCH)
         found = part if block == 0 else found.unionByName(part)
     return found
 
@@ -172,4 +173,4 @@ def find_benchmark_passages(
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the passage."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    return find_benchmark_passages(read_documents(spark, root), benchmark)
+    return find_benchmark_passages(read_documents(spark, root), benchmark).drop("doc_key")
