@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillage.llm.common import read_documents, text_key
 from tillage.llm.decontamination import find_benchmark_passages
-from tillage.llm.language_id import UNKNOWN, learn_profiles, predict_language
+from tillage.llm.language_id import learn_profiles, predict_language
 from tillage.llm.line_dedup import remove_repeated_lines
 from tillage.llm.packing import pack_documents
 from tillage.llm.shingle_join import keep_one_of_each_class
@@ -22,10 +22,10 @@ from tillage.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: those without letters, and those no profile is near to."""
+    """Drop documents in no language: those without letters, and those unlike every profile."""
     profiles = learn_profiles(docs)
     found = docs.withColumn("_found", predict_language(docs, profiles))
-    return found.where(F.col("_found.lang_pred") != UNKNOWN).select(docs.columns)
+    return found.where(F.col("_found.score") > 0).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -324,6 +324,12 @@ def test_clean_texts_stay_beside_one_with_a_benchmark_item(spark, tmp_path):
     assert pairs(left) == Counter([rows[1], rows[3], rows[4]])
 
 
+def test_texts_unlike_every_language_are_dropped(spark):
+    rows = [(1, "lle bart", "aa"), (2, "ωψξ ωψξ", None), (3, "12", None), (4, "bart", None)]
+    made = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING")
+    assert pairs(corpus_pipeline.keep_known_languages(spark, made, "")) == Counter([rows[0], rows[3]])
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     item = docs.where("doc_id = 20").select(F.lit(1).cast("long").alias("item_id"), "text")
