@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.llm.common import read_documents, text_key
-from tillage.llm.decontamination import find_benchmark_passages
+from tillage.llm.decontamination import MIN_WORDS, find_benchmark_passages
 from tillage.llm.language_id import learn_profiles, predict_language
 from tillage.llm.line_dedup import remove_repeated_lines
 from tillage.llm.packing import pack_documents
@@ -40,9 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, unless it is so short that clean texts hold it too."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    found = find_benchmark_passages(docs, benchmark)
+    found = find_benchmark_passages(docs, benchmark, least_words=MIN_WORDS)
     held = found.select(F.col("doc_id").alias("_held"), F.col("doc_key").alias("_held_key")).distinct()
     same = docs["doc_id"].eqNullSafe(F.col("_held")) & (text_key(docs["text"]) == F.col("_held_key"))
     return docs.join(held, same, "left_anti")

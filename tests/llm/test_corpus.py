@@ -186,11 +186,20 @@ def test_benchmark_items_are_found_with_few_edits_only(spark, docs, no_docs):
     bench = spark.createDataFrame([*enumerate(items), (3, None)], "item_id LONG, text STRING")
     for block in (20_000, 1):
         found = decontamination.find_benchmark_passages(made, bench, block_items=block)
-        assert pairs(found.select("doc_id", "item_id", "distance")) == Counter([(0, 0, 0), (1, 1, 3)])
+        assert pairs(found.select("doc_id", "item_id", "distance")) == Counter([(0, 0, 0), (1, 1, 3), (3, 2, 0)])
     assert decontamination.find_benchmark_passages(no_docs, bench).count() == 0
     assert decontamination.find_benchmark_passages(docs, bench.where("false")).count() == 0
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = ["Who built the dam?", "湖の水はどこから流れて来るのですか"]
+    texts = ["They asked who built the dam.", "who built a dam", f"昨日{items[1]}と聞いた", "湖の水はどこへ"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id LONG, text STRING")
+    found = decontamination.find_benchmark_passages(made, bench)
+    assert pairs(found.select("doc_id", "item_id", "distance")) == Counter([(0, 0, 0), (2, 1, 0)])
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     chance = random.Random(2)
     made = {"xx": WORDS[:90], "yy": WORDS[90:]}

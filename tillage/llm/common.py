@@ -15,13 +15,17 @@ from tillage.session import work_dir
 
 
 # Thai, Lao, Burmese, Khmer, Kana and Han are written without spaces between words.
-_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def spaced(text: str) -> str:
+    """``text`` with a space on both sides of each character of scripts without spaces."""
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
 
 
 def count_words(text: str) -> int:
     """Words between white space; in scripts without spaces every character counts as one."""
-    return len(text.split()) if text.isascii() else len(_WORD.findall(text))
+    return len(spaced(text).split())
 
 
 def shortest_runs(parts: int, enough: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillage.llm.common import read_documents, text_key
+from tillage.llm.common import read_documents, spaced, text_key
 
 ERROR_RATE = 0.15  # edits allowed for each word of an item
-MIN_WORDS = 8  # shorter items prove nothing and are not searched
+MIN_WORDS = 8  # shorter items have to match word for word
 BLOCK_ITEMS = 20_000  # items searched in one pass over the documents
 
 MATCH = "doc_id long, doc_key long, item_id long, distance int, first_word int, n_words int, passage string"
@@ -31,11 +31,14 @@ _GAPS = re.compile(r"[\W_]+")
 
 
 def words_text(text: str | None) -> str:
-    """Lower-case words of ``text``, one space around each."""
+    """Lower-case words of ``text``, one space around each.
+
+    In scripts written without spaces every character is a word.
+    """
     text = (text or "").lower()
     if text.isascii():
         return f" {b' '.join(text.encode().translate(_SYMBOLS).split()).decode()} "
-    return f" {_GAPS.sub(' ', text).strip()} "
+    return f" {_GAPS.sub(' ', spaced(text)).strip()} "
 
 
 def pieces(words: list[str], edits: int) -> list[tuple[int, str]]:
@@ -72,14 +75,14 @@ def closest_end(pattern: list[str], text: list[str]) -> tuple[int, int]:
 class Searcher:
     """Finds items (id, text) in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_words: int, least_words: int = 1):
         self.items: list[tuple[int, list[str], int]] = []
         holders: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in items:
             words = words_text(text).split()
-            if len(words) < min_words:
+            if len(words) < least_words:
                 continue
-            edits = int(len(words) * error_rate)
+            edits = int(len(words) * error_rate) if len(words) >= min_words else 0
             for first, piece in pieces(words, edits):
                 holders[piece].append((len(self.items), first))
             self.items.append((item_id, words, edits))
@@ -130,13 +133,15 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
+    least_words: int = 1,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """One row for each document (doc_id, text) and benchmark item (item_id, text) it holds.
 
     Gives the closest match: its edits, its place among the document's words and
-    its words; ``doc_key`` tells texts under one doc_id apart. Case and punctuation don't count. Null or empty texts and items under
-    ``min_words`` words match nothing; repeated rows each count. Only ``block_items``
+    its words; ``doc_key`` tells texts under one doc_id apart. Case and punctuation don't count. Items under
+    ``min_words`` words match without edits only, those under ``least_words`` and null or
+    empty texts never; repeated rows each count. Only ``block_items``
     items are in memory at once: a larger benchmark takes more passes.
     """
     spark = docs.sparkSession
@@ -148,7 +153,7 @@ def find_benchmark_passages(
         rows = [(r["item_id"], r["text"]) for r in own]
 
         def search(batches: Iterator[pa.RecordBatch], rows=rows) -> Iterator[pa.RecordBatch]:
-            searcher = Searcher(rows, error_rate, min_words)
+            searcher = Searcher(rows, error_rate, min_words, least_words)
             for batch in batches:
                 ids, keys = batch.column("doc_id").to_pylist(), batch.column("doc_key").to_pylist()
                 matches = [
