@@ -150,6 +150,15 @@ def test_passages_go_from_later_documents_only(spark, no_docs):
     assert span_dedup.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_go_up_to_their_last_short_sentence(spark):
+    passage = f"{' '.join(WORDS[:12])}. {' '.join(WORDS[12:24])}. Yes. No way."
+    own = [" ".join(WORDS[i : i + 12]) + "." for i in range(30, 90, 12)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    found = span_dedup.remove_repeated_passages(made).select("doc_id", "text", "n_removed")
+    assert pairs(found) == Counter([(1, f"{own[2]} {own[3]}", 4)])
+
+
 @pytest.mark.parametrize("text", ["", "One. Two!  Three\n\nfour", " ".join(WORDS) + ".", "...", "a" * 5000])
 def test_sentences_join_to_the_text(text):
     assert "".join(span_dedup.sentences(text)) == text

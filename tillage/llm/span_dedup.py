@@ -1,21 +1,21 @@
 """Removal of passages that stood in an earlier document, by runs of sentences.
 
-From every sentence on, the shortest run of at least two sentences and twenty words
-is hashed. All runs are joined over the whole corpus, and each sentence covered by a
+From every sentence on, and up to every sentence, the shortest run of at least two
+sentences and twenty words is hashed, so that runs cover a passage to both ends. All runs are joined over the whole corpus, and each sentence covered by a
 run that occurred before is removed, wherever in a document it stands.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillage.llm.common import later_places, read_documents, saved, text_key
+from tillage.llm.common import later_places, read_documents, saved, shortest_runs, text_key
 
 MIN_SENTENCES = 2
 MIN_WORDS = 20
@@ -37,25 +37,21 @@ def sentences(text: str) -> list[str]:
     return parts
 
 
-def spans(text: str | None) -> tuple[list[int], list[int]]:
-    """Hash and number of sentences of the run from each sentence on, while there is one.
+def spans(text: str | None) -> tuple[list[int], list[int], list[int]]:
+    """Hash, first sentence and number of sentences of each shortest run.
 
     Case and white space don't count.
     """
     words = [part.lower().split() for part in sentences(text or "")]
     joined = [" ".join(part) for part in words]
-    hashes, sizes = [], []
-    end, held = 0, 0
-    for first in range(len(words)):
-        while end < len(words) and (held < MIN_WORDS or end - first < MIN_SENTENCES):
-            held += len(words[end])
-            end += 1
-        if held < MIN_WORDS or end - first < MIN_SENTENCES:
-            break
-        hashes.append(xxh3_64_intdigest(" ".join(joined[first:end])) >> 1)
-        sizes.append(end - first)
-        held -= len(words[first])
-    return hashes, sizes
+    held = [0, *accumulate(map(len, words))]
+
+    def enough(first: int, end: int) -> bool:
+        return end - first >= MIN_SENTENCES and held[end] - held[first] >= MIN_WORDS
+
+    runs = list(shortest_runs(len(words), enough))
+    hashes = [xxh3_64_intdigest(" ".join(joined[first:end])) >> 1 for first, end in runs]
+    return hashes, [first for first, _ in runs], [end - first for first, end in runs]
 
 
 def without(text: str, firsts: list[int], sizes: list[int]) -> str:
@@ -74,15 +70,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     for a run, never appear.
     """
 
-    @F.arrow_udf("struct<hashes: array<long>, sizes: array<int>>")
+    @F.arrow_udf("struct<hashes: array<long>, firsts: array<int>, sizes: array<int>>")
     def hashed(texts: pa.Array) -> pa.Array:
         found = [spans(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
             [
-                pa.array([hashes for hashes, _ in found], pa.list_(pa.int64())),
-                pa.array([sizes for _, sizes in found], pa.list_(pa.int32())),
+                pa.array([hashes for hashes, _, _ in found], pa.list_(pa.int64())),
+                pa.array([firsts for _, firsts, _ in found], pa.list_(pa.int32())),
+                pa.array([sizes for _, _, sizes in found], pa.list_(pa.int32())),
             ],
-            names=["hashes", "sizes"],
+            names=["hashes", "firsts", "sizes"],
         )
 
     @F.arrow_udf("struct<text: string, n_removed: int>")
@@ -97,10 +94,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         )
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_key().alias("doc_key"), hashed("text").alias("found"))
-    stored = saved(keyed.select("doc_id", "doc_key", "found.hashes", "found.sizes"), "sentence-runs")
+    stored = saved(keyed.select("doc_id", "doc_key", "found.*"), "sentence-runs")
     places = stored.select(
-        "doc_id", "doc_key", F.posexplode(F.arrays_zip("hashes", "sizes")).alias("at", "run")
-    ).select(F.col("run.hashes").alias("hash"), "doc_id", "doc_key", "at", F.col("run.sizes").alias("size"))
+        "doc_id", "doc_key", F.inline(F.arrays_zip("hashes", "firsts", "sizes")).alias("hash", "at", "size")
+    )
     repeated = (
         later_places(places)
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("doc_key").alias("_doc_key"))
