@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 def test_assessment_is_one_shuffle_and_no_python(spark, data_root):
     root = f"{data_root}/sf0.001"
-    path, _, _ = apps.approval_model(spark, root)
+    path = apps.stored_approval_model(spark, root)
     plan = _plan(apps.assess_applications(apps.validated(spark, root), models.load_model(path)))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillage.functions.formatting import decimals
 from tillage.functions.parsing import is_valid_key, parse_key, parse_number
 from tillage.operators.advice import generate_text
-from tillage.plans import applications, farms
+from tillage.plans import applications, farm_models, farms, store
 from tillage.sources import files
 
 TABLES = ("loan_applications", "farm_details_raw", "farm_environment_raw", "loan_history")
@@ -19,9 +19,11 @@ def test_later_rows_reach_stored_results(spark, data_root, tmp_path):
         spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
     root = str(tmp_path)
     invalid = applications.quarantine_invalid_applications(spark, root).count()
+    valid = applications.valid_current(spark, root).count()
     farmers = farms.silver(spark, root).count()
-    path, _, _ = applications.approval_model(spark, root)
+    path, _ = applications.approval_model(spark, root)
     assert applications.approval_model(spark, root)[0] == path
+    default_path, calibration = farm_models.stored_default_model(spark, root)
 
     apps = spark.read.parquet(f"{source}/loan_applications.parquet")
     moved = apps.withColumn("application_id", F.col("application_id") + 10_000_000)
@@ -30,9 +32,29 @@ def test_later_rows_reach_stored_results(spark, data_root, tmp_path):
     new.write.mode("append").parquet(f"{root}/farm_details_raw.parquet")
     assert applications.quarantine_invalid_applications(spark, root).count() == 2 * invalid
     assert farms.silver(spark, root).count() == farmers + 1
+    # Scoring jobs go on with the stored models until a training job has run on the new rows.
+    assert applications.stored_approval_model(spark, root) == path
+    assert applications.predict_applications(spark, root).count() == 2 * valid
+    assert farm_models.stored_default_model(spark, root) == (default_path, calibration)
+    new_path, _ = applications.approval_model(spark, root)
+    assert new_path != path and applications.stored_approval_model(spark, root) == new_path
+
+
+def test_changed_parameters_lead_to_a_new_fit(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.001"
+    path, _ = applications.approval_model(spark, root)
+    monkeypatch.setattr(applications, "APPROVAL_PARAMS", {**applications.APPROVAL_PARAMS, "numTrees": 3})
     assert applications.approval_model(spark, root)[0] != path
 
 
+def test_later_applications_find_stored_items(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.001"
+    built = farms.gold_layer(spark, root), farms.silver_fill(spark, root)
+    monkeypatch.setattr(store, "_known", {})  # as in a new application
+    monkeypatch.setattr(farms, "_gold_build", None)
+    assert (farms.gold_layer(spark, root), farms.silver_fill(spark, root)) == built
+
+
 def test_csv_columns_match_by_name_and_quotes_survive(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Farmer ID,Crop\n1,"the ""red"", wheat"\n')
     (tmp_path / "b.csv").write_text("Crop,Farmer ID\nrice,2\n")

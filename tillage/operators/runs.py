@@ -80,12 +80,16 @@ def best_run(runs: DataFrame, metric: str = "f1") -> DataFrame:
     )
 
 
-def logged_model(runs: DataFrame, job: str, version: str) -> dict | None:
-    """The newest run of a training job on this version of its input that saved a model."""
-    row = (
-        runs.where((F.col("params")["job"] == job) & (F.col("params")["input"] == version))
-        .where(F.col("model_path").isNotNull())
-        .orderBy(F.desc("started_at"), "run_id")
-        .first()
-    )
+def logged_model(runs: DataFrame, job: str, version: str | None = None, params: dict | None = None) -> dict | None:
+    """The newest run of a training job that saved a model.
+
+    With ``version`` and ``params``, only runs on that version of the input and with those
+    parameters count.
+    """
+    known = runs.where((F.col("params")["job"] == job) & F.col("model_path").isNotNull())
+    if version is not None:
+        known = known.where(F.col("params")["input"] == version)
+    for name, value in (params or {}).items():
+        known = known.where(F.col("params")[name] == str(value))
+    row = known.orderBy(F.desc("started_at"), "run_id").first()
     return row and row.asDict()

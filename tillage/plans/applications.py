@@ -21,6 +21,7 @@ from tillage.plans import store
 
 FORM_COLUMNS = ("application_id",) + settings.FORM_FIELDS
 APPROVAL_EXPERIMENT = "loan_approval"
+APPROVAL_JOB = "approval_forest"
 APPROVAL_PARAMS = {"numTrees": 50, "maxDepth": 8, "seed": 42}
 
 
@@ -107,44 +108,46 @@ def approval_training_rows(spark: SparkSession, root: str) -> DataFrame:
         rows = valid_current(spark, root).where(F.col("approved").isNotNull())
         return apps.model_inputs(rows).select("application_id", "approved", *apps.MODEL_INPUTS)
 
-    return store.stored_table(spark, root, "approval_training_rows", build)
+    return store.stored_table(spark, root, "approval_training_rows", build, store.APPLICATION_TABLES)
 
 
 def _is_holdout(key: str = "application_id"):
     return F.col(key) % settings.HOLDOUT_MODULUS == 0
 
 
-def approval_model(spark: SparkSession, root: str) -> tuple[str, object, int]:
-    """The approval forest of the present input: loaded if a run saved it, else fitted and logged.
+def approval_model(spark: SparkSession, root: str) -> tuple[str, int]:
+    """Train the approval forest on the present input, unless a logged run has done so.
 
-    Returns the saved model's path, the in-memory model and the training row count.
+    Returns the saved model's path and the training row count.
     """
+    version = store.input_version(spark, root, store.APPLICATION_TABLES)
+    runs = read_runs(spark, runs_path(spark, root))
+    known = logged_model(runs, APPROVAL_JOB, version, APPROVAL_PARAMS)
+    if known:
+        return known["model_path"], int(known["params"]["training_rows"])
+    rows = approval_training_rows(spark, root)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    train = models.stable_order(rows.where(~_is_holdout()), "application_id", partitions)
+    model = models.train_forest(train, apps.MODEL_INPUTS, "approved", **APPROVAL_PARAMS)
+    path = store.new_path_for(spark, root, "models", APPROVAL_JOB)
+    models.save_model(model, path)
+    training_rows = rows.where(~_is_holdout()).count()
+    held = models.predict(rows.where(_is_holdout()), model)
+    metrics = models.evaluate(held, "approved").first().asDict()
+    record = run_record(
+        spark, APPROVAL_EXPERIMENT, "random_forest",
+        {**APPROVAL_PARAMS, "training_rows": training_rows, "features": 11,
+         "job": APPROVAL_JOB, "input": version},
+        metrics, path,
+    )
+    log_runs(spark, record, runs_path(spark, root))
+    return path, training_rows
 
-    def build():
-        version = store.input_version(spark, root)
-        known = logged_model(read_runs(spark, runs_path(spark, root)), "approval_forest", version)
-        if known:
-            path = known["model_path"]
-            return path, models.load_model(path), int(known["params"]["training_rows"])
-        rows = approval_training_rows(spark, root)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        train = models.stable_order(rows.where(~_is_holdout()), "application_id", partitions)
-        model = models.train_forest(train, apps.MODEL_INPUTS, "approved", **APPROVAL_PARAMS)
-        path = store.new_path_for(spark, root, "models", "approval_forest")
-        models.save_model(model, path)
-        training_rows = rows.where(~_is_holdout()).count()
-        held = models.predict(rows.where(_is_holdout()), model)
-        metrics = models.evaluate(held, "approved").first().asDict()
-        record = run_record(
-            spark, APPROVAL_EXPERIMENT, "random_forest",
-            {**APPROVAL_PARAMS, "training_rows": training_rows, "features": 11,
-             "job": "approval_forest", "input": version},
-            metrics, path,
-        )
-        log_runs(spark, record, runs_path(spark, root))
-        return path, model, training_rows
 
-    return store.stored_value(spark, root, "approval_model", build)
+def stored_approval_model(spark: SparkSession, root: str) -> str:
+    """Path of the newest saved approval model; one is trained only where there is none yet."""
+    known = logged_model(read_runs(spark, runs_path(spark, root)), APPROVAL_JOB)
+    return known["model_path"] if known else approval_model(spark, root)[0]
 
 
 def runs_path(spark: SparkSession, root: str) -> str:
@@ -153,7 +156,7 @@ def runs_path(spark: SparkSession, root: str) -> str:
 
 def approval_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Held-out applications (id mod 7 = 0) with label, prediction and p_approve."""
-    path, _, _ = approval_model(spark, root)
+    path, _ = approval_model(spark, root)
     model = models.load_model(path)
     rows = approval_training_rows(spark, root).where(_is_holdout())
     return models.predict(rows, model)
@@ -178,7 +181,7 @@ def quarantine_invalid_applications(spark: SparkSession, root: str) -> DataFrame
             "application_id", "violations", "district_code", "channel", "ingested_at"
         )
 
-    return store.stored_table(spark, root, "applications_quarantine", build)
+    return store.stored_table(spark, root, "applications_quarantine", build, store.APPLICATION_TABLES)
 
 
 def violation_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +225,7 @@ def train_approval_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approval_model_metrics(spark: SparkSession, root: str) -> DataFrame:
-    _, _, training_rows = approval_model(spark, root)
+    _, training_rows = approval_model(spark, root)
     scored = models.evaluate(approval_holdout(spark, root), "approved")
     return scored.select(
         F.lit(training_rows).cast("bigint").alias("training_rows"),
@@ -232,20 +235,19 @@ def approval_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_applications(spark: SparkSession, root: str) -> DataFrame:
-    path, _, _ = approval_model(spark, root)
-    model = models.load_model(path)
+    model = models.load_model(stored_approval_model(spark, root))
     rows = apps.model_inputs(valid_current(spark, root))
     return models.predict(rows, model).select("application_id", "prediction", "p_reject", "p_approve")
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
-    path, _, _ = approval_model(spark, root)
-    return models.feature_importances(spark, models.load_model(path), settings.APPLICATION_FEATURES)
+    model = models.load_model(stored_approval_model(spark, root))
+    return models.feature_importances(spark, model, settings.APPLICATION_FEATURES)
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions of the in-memory model and of a copy saved and loaded back, side by side."""
-    _, model, _ = approval_model(spark, root)
+    """Predictions of the stored model and of a copy saved and loaded back, side by side."""
+    model = models.load_model(stored_approval_model(spark, root))
     copy_path = store.new_path_for(spark, root, "models", "approval_forest_copy")
     models.save_model(model, copy_path)
     loaded = models.load_model(copy_path)
@@ -263,8 +265,7 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_with_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Valid applications the trained model rejects, with confidence and reasons."""
-    path, _, _ = approval_model(spark, root)
-    model = models.load_model(path)
+    model = models.load_model(stored_approval_model(spark, root))
     scored = models.predict(apps.model_inputs(valid_current(spark, root)), model)
     assessed = assessment(scored)
     return assessed.where(F.col("status") == "Rejected").select(
@@ -286,13 +287,13 @@ def assess_applications(df: DataFrame, model) -> DataFrame:
 
 def assess_applications_batch(spark: SparkSession, root: str) -> DataFrame:
     """Assess every current application and write the assessment table."""
-    path, _, _ = approval_model(spark, root)
+    path = stored_approval_model(spark, root)
 
     def build() -> DataFrame:
         model = models.load_model(path)
         return assess_applications(validated(spark, root), model).select(*ASSESSMENT_COLUMNS)
 
-    return store.stored_table(spark, root, "assessments", build)
+    return store.stored_table(spark, root, "assessments", build, store.APPLICATION_TABLES, made_with=path)
 
 
 def district_risk_summary(spark: SparkSession, root: str) -> DataFrame:

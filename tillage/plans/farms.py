@@ -90,11 +90,11 @@ def _gold_build(spark: SparkSession, root: str):
     scoring.calibration_frame(spark, calibration).coalesce(1).write.parquet(
         calibration_path
     )
-    return gold_path, calibration_path, calibration
+    return gold_path, calibration_path
 
 
 def gold_layer(spark: SparkSession, root: str):
-    """(gold path, calibration path, calibration) of the one gold run of this input."""
+    """(gold path, calibration path) of the one gold run of this input."""
     return store.stored_value(spark, root, "gold", lambda: _gold_build(spark, root))
 
 
