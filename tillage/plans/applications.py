@@ -15,7 +15,8 @@ from tillage import schemas, settings
 from tillage.functions import formatting as fmt
 from tillage.functions import rules
 from tillage.operators import applications as apps
-from tillage.operators import models
+from tillage.operators import forest, models
+from tillage.operators.drift import largest_distances, value_counts
 from tillage.operators.runs import log_runs, logged_model, read_runs, run_record
 from tillage.plans import store
 
@@ -347,3 +348,66 @@ def channel_latency_report(spark: SparkSession, root: str, late_hours: float = 2
             *[F.col("q")[i].alias(f"p{p}_hours") for i, p in enumerate((50, 90, 99))],
         )
     )
+
+
+def smaller_loan_offers(spark: SparkSession, root: str, step: int = settings.LOAN_STEP) -> DataFrame:
+    """The largest smaller loan that the stored model would approve, for each one it rejects.
+
+    A forest's answer only changes where one of its trees parts rows by the amount. So the
+    largest offered amount up to each such threshold stands for all between it and the next,
+    and a few amounts are tried instead of every one.
+    """
+    path = stored_approval_model(spark, root)
+    model = models.load_model(path)
+    amount = settings.APPLICATION_FEATURES.index("loan_amount")
+    limits = {int(limit // step) * step for limit in forest.thresholds(forest.forest_nodes(spark, path), amount)}
+    below = F.floor((F.col("loan_amount") - 1) / step).cast("bigint") * step
+    tried = F.array_distinct(F.concat(F.array(below), F.array(*map(F.lit, sorted(limits))).cast("array<bigint>")))
+    tried = F.filter(tried, lambda offer: (offer >= step) & (offer < F.col("loan_amount")))
+    asked = models.predict(apps.model_inputs(valid_current(spark, root)), model)
+    offers = asked.select(
+        "application_id", "loan_amount", F.col("prediction").alias("asked"), *apps.MODEL_INPUTS,
+        F.explode_outer(F.when(F.col("prediction") == 0, tried)).alias("offer"),
+    ).withColumn("f_loan_amount", F.coalesce("offer", "loan_amount").cast("double"))
+    approved = (F.col("prediction") == 1) & F.col("offer").isNotNull()
+    best = F.max(F.when(approved, F.struct("offer", "p_approve"))).alias("best")
+    return (
+        models.predict(offers, model)
+        .groupBy("application_id", "loan_amount", "asked").agg(best)
+        .select(
+            "application_id", "loan_amount", F.col("asked").alias("prediction"),
+            "best.offer", F.col("best.p_approve").alias("p_approve_offer"),
+        )
+    )
+
+
+def decision_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """How much each input of an application counted for or against approval by the stored model."""
+    path = stored_approval_model(spark, root)
+    found = forest.Contributions(forest.forest_nodes(spark, path), len(apps.MODEL_INPUTS))
+    scored = models.predict(apps.model_inputs(valid_current(spark, root)), models.load_model(path))
+    return scored.select(
+        "application_id", "prediction", "p_approve", F.lit(found.average).alias("average"),
+        found.column(F.array(*apps.MODEL_INPUTS)).alias("contributions"),
+    )
+
+
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's valid applications are from those the approval model is trained on."""
+
+    def build() -> DataFrame:
+        rows = apps.model_inputs(valid_current(spark, root))
+        utc = F.to_utc_timestamp("submitted_at", F.current_timezone())
+        features = [
+            F.struct(F.lit(name).alias("feature"), F.col(f"f_{name}").alias("value"))
+            for name in settings.APPLICATION_FEATURES
+        ]
+        values = rows.select(
+            F.trunc(utc, "month").alias("month"),
+            (F.col("approved").isNotNull() & ~_is_holdout()).alias("is_baseline"),
+            F.inline(F.array(*features)),
+        )
+        return value_counts(values, "month")
+
+    counts = store.stored_table(spark, root, "application_value_counts", build, store.APPLICATION_TABLES)
+    return largest_distances(counts, "month").select("month", "feature", F.col("n").alias("applications"), "drift")

@@ -8,11 +8,12 @@ re-running the shuffles that built them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage import settings
 from tillage.operators import advice, cleaning, farm, scoring
+from tillage.operators.timeline import known_at, unchanged_periods
 from tillage.plans import store
 from tillage.session import read_table
 
@@ -315,3 +316,63 @@ def farmer_loan_exposure(spark: SparkSession, root: str) -> DataFrame:
     scores = gold(spark, root).select("farmer_id", "synthetic_agri_cibil")
     band = (F.floor(F.col("synthetic_agri_cibil") / 50) * 50).cast("int")
     return exposure.join(scores, "farmer_id", "left").withColumn("band_start", band)
+
+
+# ---------------------------------------------------------------- history
+
+
+def farm_events(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals of farm data in time: (farmer_id, at, details, reading), one of the two in each row.
+
+    The newer of two details or readings is the larger struct, by the same rules as in
+    ``latest_farm_details`` and ``latest_environment_readings``.
+    """
+    details = farm.cast_farm_metrics(details_raw(spark, root)).select(
+        "farmer_id", F.col("submitted_at").alias("at"),
+        F.struct("submitted_at", "crop_yield", "farm_size", "fertilizer_usage").alias("details"),
+    )
+    readings = farm.cast_environment(environment_raw(spark, root)).select(
+        "farmer_id", F.col("received_at").alias("at"),
+        F.struct("observed_at", "received_at", "rainfall", "soil_quality").alias("reading"),
+    )
+    return details.unionByName(readings, allowMissingColumns=True).where("farmer_id is not null")
+
+
+def known_metrics() -> list[Column]:
+    """The five metrics of the details and reading known at a time."""
+    return [
+        F.col("details.crop_yield"), F.col("details.farm_size"), F.col("reading.rainfall"),
+        F.col("reading.soil_quality"), F.col("details.fertilizer_usage"),
+    ]
+
+
+def farm_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every farmer's agri score over time, by the data known then and the stored calibration."""
+
+    def build() -> DataFrame:
+        known = known_at(farm_events(spark, root), "farmer_id", "at", ["details", "reading"])
+        known = known.where("details is not null").select("farmer_id", "at", *known_metrics())
+        scored = scoring.score_new_farms(known, calibration(spark, root))
+        return unchanged_periods(scored, "farmer_id", "at", "synthetic_agri_cibil")
+
+    return store.stored_table(spark, root, "score_history", build)
+
+
+def loan_training_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write each finished loan with what was known about the farm when it was paid out."""
+
+    def build() -> DataFrame:
+        loans = (
+            loan_book(spark, root)
+            .where("farmer_id is not null and defaulted is not null")
+            .dropDuplicates(["loan_id"])
+            .select("farmer_id", F.col("disbursed_at").alias("at"), F.struct("loan_id", "disbursed_at", "defaulted").alias("loan"))
+        )
+        events = farm_events(spark, root).unionByName(loans, allowMissingColumns=True)
+        known = known_at(events, "farmer_id", "at", ["details", "reading"])
+        return known.where("loan is not null").select(
+            "loan.loan_id", "farmer_id", "loan.disbursed_at", "details.crop_yield", "details.farm_size",
+            "details.fertilizer_usage", "reading.rainfall", "reading.soil_quality", F.col("loan.defaulted").cast("int"),
+        )
+
+    return store.stored_table(spark, root, "loan_snapshot", build)

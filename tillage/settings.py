@@ -97,6 +97,9 @@ GENERIC_ACTIONS = (
 MAX_ACTIONS = 3
 
 # The five farm metrics, in silver column order.
+# The form offers loans in multiples of this amount.
+LOAN_STEP = 100_000
+
 FARM_METRICS = ("crop_yield", "farm_size", "rainfall", "soil_quality", "fertilizer_usage")
 
 # Component score column of each metric.
