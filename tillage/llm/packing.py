@@ -77,7 +77,8 @@ class WordEncoder:
                 if tail not in known:
                     rest.add(tail)
             if stem not in known:
-                (stems if stem.decode().isalpha() else rest).add(stem)
+                # Capitals are only left beside special tokens; the whole tokenizer folds them.
+                (stems if stem == stem.lower() and stem.decode().isalpha() else rest).add(stem)
         for stem in stems:
             letters = stem.decode()
             if not letters.isascii():
