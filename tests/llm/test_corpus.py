@@ -9,6 +9,7 @@ from html import escape
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillage.llm import (
@@ -25,7 +26,8 @@ from tillage.llm import (
 )
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in ("a", "e", "io", "u") for c in ("", "n", "rt", "lly")]
-SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG, score INT, hash STRING, id INT, runs INT, n INT"
+# The last columns have names that operators use inside.
+SCHEMA = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG, score INT, hash STRING, id INT, _runs INT, _held INT"
 
 
 def prose(chance: random.Random, sentences: int) -> str:
@@ -246,6 +248,25 @@ def test_page_text_without_furniture_and_site_template(spark):
     assert found == {**{i: f"Über {i} Onetwo <{i}> end" for i in range(8)}, 100: "a & b c", 101: "", 102: "", 103: "deep"}
 
 
+def test_names_only_count_as_a_whole_and_never_against_the_article(spark):
+    html = (
+        '<body><div class="site-footer">Foot</div><article class="post hero-banner"><p>One.</p>'
+        '<div class="market-share"><p>Two.</p></div><div class="share-bar">Share</div></article></body>'
+    )
+    pages = spark.createDataFrame([(1, "http://a.example/", html)], "page_id LONG, url STRING, html STRING")
+    assert page_text.extract_main_text(pages).first()["text"] == "One. Two."
+
+
+def test_ids_beside_special_tokens_equal_the_whole_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    texts = ["Hello World <| x", "if (A<|B) Return ÉCOLE Straße ΣΑΣ;", "<|endoftext|> Mixed CASE", "plain Text", "İI 漢字 <|"]
+    with open(path, "rb") as file:
+        encoder = packing.WordEncoder(file.read())
+    for text, ids in zip(texts, encoder.encode([text.encode() for text in texts])):
+        assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_template_of_one_section_goes_on_a_large_host(spark):
     box = "<div><span>Write to this section</span></div>"
     rows = [(i, f"http://a.org/{i}", f"<article><p>Text {i}</p>{box if i < 6 else ''}</article>") for i in range(60)]

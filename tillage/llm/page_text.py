@@ -49,6 +49,11 @@ FURNITURE_NAMES = frozenset(
     " subscription signup login search related recommended widget pagination pager toolbar"
     " complementary contentinfo".split()
 )
+# Words that say where or in what a thing stands, not what it is.
+PLACE_NAMES = frozenset(
+    "site page global main top bottom left right upper lower box bar block area section wrapper container"
+    " list item items links link button panel unit slot inner outer primary secondary fixed sticky".split()
+)
 # A start tag ends an open element of the listed kinds, up to the next enclosing block.
 ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
@@ -78,8 +83,15 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main") or not attributes:
         return False
-    named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(word.lower() in FURNITURE_NAMES for word in _WORD.findall(named))
+    if name == "article" and not in_article:
+        return False
+    for names in _NAMES.findall(attributes):
+        for given in "".join(names).split():
+            words = {word.lower() for word in _WORD.findall(given)}
+            # A market-share isn't a share box, but a share-bar or site-footer is what it says.
+            if words & FURNITURE_NAMES and words <= FURNITURE_NAMES | PLACE_NAMES:
+                return True
+    return False
 
 
 def parse(html: str) -> tuple[_Element, list[_Element]]:
