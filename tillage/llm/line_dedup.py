@@ -122,17 +122,17 @@ def remove_repeated_lines(
         pairs = zip(texts, runs.to_pylist(), strict=True)
         return pa.array([t.as_py() if r is None else _cut(t.as_py(), r) for t, r in pairs], pa.string())
 
-    repeated = repeated_runs(docs, run_lines, run_words).withColumnsRenamed(
-        {"doc_id": "_doc_id", "doc_key": "_doc_key", "runs": "_runs", "first_doc_ids": "_first"}
-    )
-    same = docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (text_key(docs["text"]) == F.col("_doc_key"))
+    repeated = repeated_runs(docs, run_lines, run_words)
+    repeated = repeated.select(*[F.col(name).alias(f"of_{name}") for name in repeated.columns])
+    runs = repeated["of_runs"]
+    same = docs["doc_id"].eqNullSafe(repeated["of_doc_id"]) & (text_key(docs["text"]) == repeated["of_doc_key"])
     joined = docs.join(repeated, same, "inner" if changed_only else "left")
     if changed_only:
         return joined.select(
-            docs["doc_id"], cut(docs["text"], "_runs").alias("text"), F.col("_first").alias("first_doc_ids")
+            docs["doc_id"], cut(docs["text"], runs).alias("text"), repeated["of_first_doc_ids"].alias("first_doc_ids")
         )
     return joined.select(
-        *[cut(docs[c], "_runs").alias(c) if c == "text" else docs[c] for c in docs.columns]
+        *[cut(docs[c], runs).alias(c) if c == "text" else docs[c] for c in docs.columns]
     )
 
 
