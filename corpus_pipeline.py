@@ -24,8 +24,8 @@ from tillage.session import work_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language: those without letters, and those unlike every profile."""
     profiles = learn_profiles(docs)
-    found = docs.withColumn("_found", predict_language(docs, profiles))
-    return found.where(F.col("_found.score") > 0).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), predict_language(docs, profiles).alias("found"))
+    return found.where(F.col("found.score") > 0).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
     found = find_benchmark_passages(docs, benchmark, least_words=MIN_WORDS)
     held = found.select(F.col("doc_id").alias("_held"), F.col("doc_key").alias("_held_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_held")) & (text_key(docs["text"]) == F.col("_held_key"))
+    same = docs["doc_id"].eqNullSafe(held["_held"]) & (text_key(docs["text"]) == held["_held_key"])
     return docs.join(held, same, "left_anti")
 
 
