@@ -26,11 +26,11 @@ from tillage.llm.common import kept_by_worker, read_documents, saved, sent_if_sm
 from tillage.llm.components import connected_components
 from tillage.llm.shingles import Shingler
 
-# Shingles put last in the prefix order: those in this share of a block of documents.
-FREQUENT_SHARE = 0.0005
+# Shingles put last in the prefix order: those in so many documents of a block.
+FREQUENT = 3
 # The most of them to send to every task. The order only matters for speed.
 MAX_FREQUENT = 500_000
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 # A sketch counts a set's shingles by this remainder of their hash.
 SKETCH_PARTS = 128
 
@@ -38,8 +38,8 @@ SKETCH_PARTS = 128
 def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     """Shingles frequent in some block of documents, the most frequent last.
 
-    A shingle with FREQUENT_SHARE of all documents has that share of some block, so
-    none is missed, and only such shingles are shuffled.
+    A shingle that very many documents hold comes up several times in some block, and only
+    such shingles are shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,7 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
 
         def block() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(3, FREQUENT_SHARE * len(held))
+            often = counts >= FREQUENT
             return pa.record_batch([pa.array(found[often]), pa.array(counts[often])], names=["shingle", "n"])
 
         for batch in batches:
@@ -75,21 +75,24 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
     """Size, digest, prefix and sketch of each document's shingle set.
 
     Prefixes keep 32 bits of a shingle: two that share them only add a pair to compare.
+    Sketches count in whole units, rounded up, so that a byte is enough for any text.
     """
     order = np.argsort(frequent)
     shingles = frequent[order]
 
-    @F.arrow_udf("struct<n: int, digest: binary, prefix: array<int>, sketch: array<int>>")
+    @F.arrow_udf("struct<n: int, digest: binary, prefix: array<int>, unit: int, sketch: array<tinyint>>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = kept_by_worker(Shingler, words)
         for texts in batches:
-            sizes, digests, prefixes, sketches = [], [], [], []
+            sizes, digests, prefixes, units, sketches = [], [], [], [], []
             for text in texts.cast(pa.binary()):
                 own = shingler.shingles(text.as_py())
                 length = len(own) - (len(own) * percent + 99) // 100 + 1 if len(own) else 0
                 sizes.append(len(own))
                 digests.append(xxh3_128_digest(own.tobytes()))
-                sketches.append(np.bincount(own % SKETCH_PARTS, minlength=SKETCH_PARTS))
+                counts = np.bincount(own % SKETCH_PARTS, minlength=SKETCH_PARTS)
+                units.append(int(counts.max()) // 127 + 1)
+                sketches.append((-(-counts // units[-1])).astype(np.int8))
                 if len(shingles):
                     at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                     often = shingles[at] == own
@@ -101,13 +104,14 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
                     pa.array(sizes, pa.int32()),
                     pa.array(digests, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int32())),
-                    pa.array(sketches, pa.list_(pa.int32())),
+                    pa.array(units, pa.int32()),
+                    pa.array(sketches, pa.list_(pa.int8())),
                 ],
-                names=["n", "digest", "prefix", "sketch"],
+                names=["n", "digest", "prefix", "unit", "sketch"],
             )
 
     found = docs.select(F.col("doc_id").cast("long"), text_key().alias("doc_key"), measured("text").alias("set"))
-    return found.select("doc_id", "doc_key", "set.n", "set.digest", "set.prefix", "set.sketch")
+    return found.select("doc_id", "doc_key", "set.n", "set.digest", "set.prefix", "set.unit", "set.sketch")
 
 
 def _possible(percent: int, common: Column, one: Column, other: Column) -> Column:
@@ -129,7 +133,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         rows.where("n > 0")
         .groupBy("digest")
         .agg(
-            F.min(F.struct("doc_id", "doc_key", "n", "prefix", "sketch")).alias("head"),
+            F.min(F.struct("doc_id", "doc_key", "n", "prefix", "unit", "sketch")).alias("head"),
             F.min("doc_id").alias("least_id"),  # not the head's where that is null
             F.count("*").alias("holders"),
         )
@@ -152,9 +156,15 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             F.count("*").alias("holders"),
             F.min(F.struct("at", "group", "n")).alias("original"),
             F.min("n").alias("least"),
+            F.bit_xor(F.xxhash64("group")).alias("groups"),
         )
         .where("holders > 1")
     )
+    # Of shingles that the same groups hold, the first one in the order pairs them all.
+    first_shingle = F.min(F.struct("original.at", "shingle", "original", "least")).alias("first")
+    shared = shared.groupBy("groups", "holders").agg(first_shingle).select(
+        "first.shingle", "first.original", "first.least"
+    )
     rest = F.col("n") - F.col("at")
     # Sets that hold much besides the shingles still to come only match small ones.
     small_enough = (F.col("least") <= rest) | _possible(percent, rest, F.col("n"), F.col("least"))
@@ -202,10 +212,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
         return pa.array(found, pa.list_(pa.int64()))
 
     def sketched(name: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
+        return sets.select(F.col("id").alias(name), F.struct("n", "unit", "sketch").alias(f"of_{name}"))
 
     most = F.aggregate(
-        F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.least(x, y)),
+        F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.least(x * F.col("of_a.unit"), y * F.col("of_b.unit"))),
         F.lit(0),
         lambda total, part: total + part,
     )
@@ -307,14 +317,14 @@ def keep_one_of_each_class(docs: DataFrame, words: int = 5, percent: int = 80) -
         classes.where("n_shingles > 0")
         .groupBy("component_id")
         .agg(F.min(F.struct("doc_id", "doc_key")).alias("kept"))
-        .select(F.col("kept.doc_id").alias("_doc_id"), F.col("kept.doc_key").alias("_doc_key"))
+        .select("kept.*")
     )
     empty = F.coalesce(F.trim(F.translate("text", "\t\n\u000b\u000c\r", "     ")), F.lit("")) == ""
-    keyed = docs.withColumn("_key", text_key())
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_doc_key"))
-    copies = Window.partitionBy("doc_id", "_key").orderBy("_key")
-    chosen = (
-        keyed.where(~empty).join(kept, same, "left_semi")
-        .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    # The whole row is one column here, so its names can't clash with those used below.
+    keyed = docs.where(~empty).select(
+        F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_key().alias("key")
     )
-    return chosen.select(docs.columns).unionByName(docs.where(empty))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("doc_key"))
+    copies = Window.partitionBy("id", "key").orderBy("key")
+    chosen = keyed.join(kept, same, "left_semi").withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    return chosen.select("row.*").unionByName(docs.where(empty))
