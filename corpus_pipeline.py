@@ -7,7 +7,9 @@ columns they got, and the last returns the packed pieces.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,26 @@ from tillage.llm.shingle_join import keep_one_of_each_class
 from tillage.session import work_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1_000
+
+
+def in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let the session send fewer rows to Python at once: whole texts fill memory sooner than numbers.
+
+    A smaller setting of the session stays.
+    """
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        if not 0 < int(spark.conf.get(BATCH_ROWS)) < TEXTS_AT_ONCE:
+            spark.conf.set(BATCH_ROWS, str(TEXTS_AT_ONCE))
+        return stage(spark, docs, root)
+
+    return run_stage
+
+
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language: those without letters, and those unlike every profile."""
     profiles = learn_profiles(docs)
@@ -28,17 +50,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return found.where(F.col("found.score") > 0).select("row.*")
 
 
+@in_small_batches
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Delete runs of lines that an earlier document has; drop documents left without text."""
     left = remove_repeated_lines(docs).where(F.trim("text") != "")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each class with 80 % of their five-word shingles in common."""
     return keep_one_of_each_class(docs)
 
 
+@in_small_batches
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item, unless it is so short that clean texts hold it too."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
@@ -48,6 +73,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
     return docs.join(held, same, "left_anti")
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut and place the documents' tokens into 4,096-token sequences."""
     return pack_documents(docs)
