@@ -150,15 +150,13 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     places = sets.join(heads, "id").select(
         F.col("id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle")
     )
-    shared = (
-        places.groupBy("shingle")
-        .agg(
-            F.count("*").alias("holders"),
-            F.min(F.struct("at", "group", "n")).alias("original"),
-            F.min("n").alias("least"),
-            F.bit_xor(F.xxhash64("group")).alias("groups"),
-        )
-        .where("holders > 1")
+    # Most shingles have one holder. They go first, when all that is shuffled for it is a count.
+    held = places.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    places = saved(places.join(held, "shingle"), "held-places")
+    shared = places.groupBy("shingle", "holders").agg(
+        F.min(F.struct("at", "group", "n")).alias("original"),
+        F.min("n").alias("least"),
+        F.bit_xor(F.xxhash64("group")).alias("groups"),
     )
     # Of shingles that the same groups hold, the first one in the order pairs them all.
     first_shingle = F.min(F.struct("original.at", "shingle", "original", "least")).alias("first")
@@ -168,7 +166,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     rest = F.col("n") - F.col("at")
     # Sets that hold much besides the shingles still to come only match small ones.
     small_enough = (F.col("least") <= rest) | _possible(percent, rest, F.col("n"), F.col("least"))
-    places = saved(places.join(shared, "shingle").where(small_enough), "shared-places")
+    places = saved(places.drop("holders").join(shared, "shingle").where(small_enough), "shared-places")
 
     # Likeliest originals: where the shared shingle comes first, the fewest rare ones precede it.
     original = F.col("original")
