@@ -15,6 +15,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 from tillage import settings
 
+# More than sums of component scores are off by.
+ROUNDING = 1e-12
+
 
 # ---------------------------------------------------------------- components
 
@@ -365,6 +369,23 @@ def score_new_farms(
     return score_with_thresholds(scored, calibration.thresholds, output)
 
 
+def composite_after(calibration: Calibration, raises: Mapping[str, Column]) -> Column:
+    """The composite of a scaled farm once some of its metrics are raised by these amounts."""
+    parts = {m: component(F.col(m) + by, *calibration.ranges[m]) for m, by in raises.items()}
+    return composite(names={**settings.COMPONENT_NAMES, **parts})
+
+
+def _with_next_band(scored: DataFrame, calibration: Calibration, band: int) -> DataFrame:
+    """Add ``target``, the composite at which the next higher score band begins; null in the top one."""
+    begins: dict[int, float] = {}
+    for score, smallest in calibration.thresholds:
+        begins[score // band] = min(smallest, begins.get(score // band, smallest))
+    target = F.lit(None).cast("double")
+    for lower, higher in zip(sorted(begins), sorted(begins)[1:], strict=False):
+        target = F.when(F.col("band") == lower, begins[higher]).otherwise(target)
+    return scored.withColumn("band", F.floor(F.col("synthetic_agri_cibil") / band)).withColumn("target", target)
+
+
 def raises_to_next_band(
     farms: DataFrame,
     calibration: Calibration,
@@ -378,18 +399,10 @@ def raises_to_next_band(
     ``score_new_farms`` this is a projection: the amount follows from the composite at
     which the next band begins, and its neighbours are scored to settle rounding.
     """
-    scored = score_new_farms(farms, calibration)
-    begins: dict[int, float] = {}
-    for score, smallest in calibration.thresholds:
-        begins[score // band] = min(smallest, begins.get(score // band, smallest))
-    target = F.lit(None).cast("double")
-    for lower, higher in zip(sorted(begins), sorted(begins)[1:], strict=False):
-        target = F.when(F.col("band") == lower, begins[higher]).otherwise(target)
-    scored = scored.withColumn("band", F.floor(F.col("synthetic_agri_cibil") / band)).withColumn("target", target)
+    scored = _with_next_band(score_new_farms(farms, calibration), calibration, band)
 
     def composite_with(metric: str, change: Column) -> Column:
-        part = component(F.col(metric) + change, *calibration.ranges[metric])
-        return composite(names={**settings.COMPONENT_NAMES, metric: part})
+        return composite_after(calibration, {metric: change})
 
     def smallest_change(metric: str) -> Column:
         lo, hi = calibration.ranges[metric]
@@ -415,3 +428,95 @@ def raises_to_next_band(
     return score_with_thresholds(rows, calibration.thresholds, "new_score").select(
         "farmer_id", "metric", "synthetic_agri_cibil", "change", "new_score"
     )
+
+
+def cheapest_raises(
+    farms: DataFrame,
+    calibration: Calibration,
+    costs: Mapping[str, float] = settings.RAISE_COSTS,
+    band: int = settings.SCORE_BAND,
+) -> DataFrame:
+    """The cheapest raises of several metrics together that lift a farm's score into a higher band.
+
+    Raising a metric by r, a whole number, costs ``costs[metric]`` * r * r. One row (farmer_id,
+    synthetic_agri_cibil, cost, one raise for each metric under its name, new_score) for each
+    farm; all but the first two are null if no plan reaches a higher band.
+
+    If parts of a unit were allowed, the best plan would be known at once: every raise in
+    proportion to what it earns for its cost, up to the point where more no longer counts.
+    Costs grow with the square, so a plan in whole numbers can only be as cheap as one already
+    found if ``costs[metric]`` * (r - ideal)^2 is at most what that one costs above the ideal.
+    This leaves a few raises of each metric to try. The first metric isn't tried but solved for.
+    """
+    weights = dict(settings.SCORE_WEIGHTS)
+    first, *others = costs
+    start, span, room = {}, {}, {}
+    for metric in costs:
+        lo, hi = calibration.ranges[metric]
+        start[metric], span[metric] = lo or 0.0, 0.0 if lo is None else hi - lo
+        room[metric] = F.greatest(start[metric] + span[metric] - F.col(metric), F.lit(0.0))
+    earns = {m: weights[m] / span[m] for m in costs if span[m] > 0}
+
+    def lacking(names: Mapping[str, str | Column]) -> Column:
+        return (F.col("target") - 0.5) / settings.COMPOSITE_SCALE - weighted_sum(names=names)
+
+    # The common rate of return, as the largest one over all choices of metrics raised to their end.
+    rates = [F.lit(0.0)]
+    for size in range(len(earns)):
+        for full in itertools.combinations(earns, size):
+            left = lacking(settings.COMPONENT_NAMES) - ROUNDING - sum(earns[m] * room[m] for m in full)
+            rates.append(left / sum(earns[m] ** 2 / costs[m] for m in earns if m not in full))
+
+    def plan(raises: Mapping[str, Column]) -> Column:
+        """These raises with the smallest one of the first metric that is enough, or null."""
+        parts = {m: component(F.col(m) + by, *calibration.ranges[m]) for m, by in raises.items()}
+        part = lacking({**settings.COMPONENT_NAMES, **parts, first: F.lit(0.0)}) / weights[first]
+        about = F.ceil(part * span[first] + start[first] - F.col(first))
+        near = F.transform(F.array(*map(F.lit, range(-1, 2))), lambda step: F.greatest(about + step, F.lit(0)))
+        enough = F.filter(near, lambda by: composite_after(calibration, {**raises, first: by}) >= F.col("target"))
+        return F.struct(F.get(enough, 0).alias(first), *[by.alias(m) for m, by in raises.items()])
+
+    def plans(options: Mapping[str, Column], chosen: Mapping[str, Column]) -> Column:
+        if not options:
+            return F.array(plan(chosen))
+        (metric, values), *rest = options.items()
+        return F.flatten(F.transform(values, lambda by: plans(dict(rest), {**chosen, metric: by})))
+
+    def cheapest(options: Mapping[str, Column]) -> Column:
+        reached = F.filter(plans(options, {}), lambda found: found[first].isNotNull())
+        priced = F.transform(
+            reached,
+            lambda found: F.struct(
+                sum(costs[m] * found[m] * found[m] for m in costs).alias("cost"), *[found[m].alias(m) for m in costs]
+            ),
+        )
+        return F.array_min(priced)
+
+    def most(metric: str) -> Column:
+        return F.ceil(room[metric])
+
+    scored = _with_next_band(score_new_farms(farms, calibration), calibration, band)
+    scored = scored.withColumn("rate", F.array_max(F.array(*rates)))
+    scored = scored.withColumns(
+        {f"{m}_ideal": F.least(room[m], F.col("rate") * earns.get(m, 0.0) / costs[m]) for m in costs}
+    )
+    ideal = {m: F.col(f"{m}_ideal") for m in costs}
+    # Raising everything to its end is among these, so one is enough if any plan is.
+    around = {m: F.array(F.floor(ideal[m]), F.least(F.ceil(ideal[m]), most(m)), most(m)) for m in others}
+    scored = scored.withColumn("known", cheapest(around))
+    above = F.col("known.cost") - sum(costs[m] * ideal[m] * ideal[m] for m in costs) + 1
+    scored = scored.withColumn("above", F.greatest(above, F.lit(1.0)))
+    close = {
+        m: F.sequence(
+            F.greatest(F.floor(ideal[m] - F.sqrt(F.col("above") / costs[m])), F.lit(0)),
+            F.least(F.ceil(ideal[m] + F.sqrt(F.col("above") / costs[m])), most(m)),
+        )
+        for m in others
+    }
+    best = scored.withColumn("best", F.when(F.col("known").isNotNull(), cheapest(close)))
+    rows = best.select("farmer_id", "synthetic_agri_cibil", *settings.FARM_METRICS, *settings.COMPONENT_NAMES.values(), "best")
+    after = F.when(F.col("best").isNotNull(), composite_after(calibration, {m: F.col(f"best.{m}") for m in costs}))
+    return score_with_thresholds(rows.withColumn("composite", after), calibration.thresholds, "new_score").select(
+        "farmer_id", "synthetic_agri_cibil", F.col("best.cost").cast("bigint").alias("cost"),
+        *[F.col(f"best.{m}").cast("bigint").alias(m) for m in costs], "new_score",
+    )

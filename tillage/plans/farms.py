@@ -274,6 +274,15 @@ def farm_advice_amounts(spark: SparkSession, root: str) -> DataFrame:
     return scoring.raises_to_next_band(combined(spark, root), calibration(spark, root))
 
 
+def cheapest_farm_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Each farmer's cheapest combination of improvements that reaches a higher score band."""
+    plans = scoring.cheapest_raises(combined(spark, root), calibration(spark, root))
+    return plans.select(
+        "farmer_id", "synthetic_agri_cibil", "cost", F.col("crop_yield").alias("raise_yield"),
+        F.col("soil_quality").alias("raise_soil"), F.col("fertilizer_usage").alias("raise_fertilizer"), "new_score",
+    )
+
+
 def farm_advice_prompts(spark: SparkSession, root: str) -> DataFrame:
     return _with_actions(gold(spark, root)).select(
         "farmer_id", advice.farm_prompt().alias("prompt")

@@ -123,6 +123,8 @@ COMPOSITE_SCALE = 1_000_000
 
 # Metrics a farmer can change, for the action plan.
 CHANGEABLE_METRICS = ("crop_yield", "soil_quality", "fertilizer_usage")
+# Raising one of them by r costs this times r * r: each further unit is dearer.
+RAISE_COSTS = {"crop_yield": 1, "soil_quality": 2500, "fertilizer_usage": 60}
 
 # Synthetic agri credit score: range and skew-normal design target.
 SCORE_LOW = 300
