@@ -8,11 +8,15 @@ re-running the shuffles that built them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage import settings
 from tillage.operators import advice, cleaning, farm, scoring
+from tillage.operators.merge import MergeTable
+from tillage.operators.percentiles import moving_percentiles, summarise_days
 from tillage.operators.timeline import known_at, unchanged_periods
 from tillage.plans import store
 from tillage.session import read_table
@@ -367,6 +371,33 @@ def farm_score_history(spark: SparkSession, root: str) -> DataFrame:
     return store.stored_table(spark, root, "score_history", build)
 
 
+def score_percentiles_by_day(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """How the scores of the uploads of the last ``days`` days were distributed, for each day.
+
+    Every day's scores are stored as a summary, so a run only reads uploads since the last
+    stored day; that one is summarised again, as it may not have been over. All days are
+    scored with the calibration of the first run, which keeps them comparable.
+    """
+    first_calibration = store.stored_value(
+        spark, root, "calibration of daily scores", lambda: gold_layer(spark, root)[1], tables=()
+    )
+    summaries = MergeTable(spark, store.path_for(spark, root, "daily_scores"), ["day"], "summarised_at")
+    uploads = details_raw(spark, root)
+    stored = summaries.current()
+    last = stored.agg(F.max("day")).first()[0] if stored is not None else None
+    if last is not None:
+        uploads = uploads.where(F.col("submitted_at") >= F.lit(dt.datetime.combine(last, dt.time(), dt.timezone.utc)))
+    typed = farm.cast_farm_metrics(uploads.distinct()).where(F.col("farmer_id").isNotNull())
+    readings = farm.latest_environment_readings(environment_raw(spark, root)).drop("observed_at")
+    scored = scoring.score_new_farms(
+        typed.join(readings, "farmer_id", "left"), scoring.read_calibration(spark.read.parquet(first_calibration))
+    )
+    utc = F.to_utc_timestamp("submitted_at", F.current_timezone())
+    new_days = summarise_days(scored.withColumn("day", F.to_date(utc)), "day", "synthetic_agri_cibil")
+    summaries.merge(new_days.withColumn("summarised_at", F.current_timestamp()))
+    return moving_percentiles(summaries.current(), days).withColumnRenamed("n", "uploads")
+
+
 def loan_training_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write each finished loan with what was known about the farm when it was paid out."""
 

@@ -30,7 +30,12 @@ _known: dict[tuple[str, str, str, str], object] = {}
 
 
 def input_version(spark: SparkSession, root: str, tables: Sequence[str]) -> str:
-    """Fingerprint of the files of ``tables`` under ``root``; reads their names, not their content."""
+    """Fingerprint of the files of ``tables`` under ``root``; reads their names, not their content.
+
+    Without tables it is always the same, for items that stay as they are when rows arrive.
+    """
+    if not tables:
+        return ""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
