@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillage.llm.common import kept_by_worker, read_documents, tokenizer_file
-from tillage.session import dataset_tag, work_dir
+from tillage.plans.store import path_for
 
 CACHE_SCHEMA = "tokenizer binary, content binary, n_tokens long"
 # Texts handed to the tokenizer at once; bounds the ids held in memory.
@@ -111,8 +111,9 @@ def count_tokens(
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 4,096-token context.
 
-    The cache lies in the shared folder and is kept for each input folder.
+    The cache lies in the shared folder, one for each input folder, and later applications
+    go on with it.
     """
-    cache = work_dir(spark, dataset_tag(root), "token_counts")
+    cache = path_for(spark, root, "token_counts")
     counts = count_tokens(read_documents(spark, root), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
