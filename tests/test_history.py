@@ -46,6 +46,7 @@ def test_loans_see_only_what_was_known(spark, data_root, folder):
                 loan["farmer_id"], loan["disbursed_at"], *(own or (None,) * 3), *read, loan["defaulted"]
             )
     found = farms.loan_training_snapshot(spark, root).collect()
+    assert found[0].__fields__[-1] == "defaulted"
     assert len(found) == len(expected)
     assert {row["loan_id"]: tuple(row)[1:] for row in found} == expected
 

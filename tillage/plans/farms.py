@@ -412,7 +412,7 @@ def loan_training_snapshot(spark: SparkSession, root: str) -> DataFrame:
         known = known_at(events, "farmer_id", "at", ["details", "reading"])
         return known.where("loan is not null").select(
             "loan.loan_id", "farmer_id", "loan.disbursed_at", "details.crop_yield", "details.farm_size",
-            "details.fertilizer_usage", "reading.rainfall", "reading.soil_quality", F.col("loan.defaulted").cast("int"),
+            "details.fertilizer_usage", "reading.rainfall", "reading.soil_quality", F.col("loan.defaulted").cast("int").alias("defaulted"),
         )
 
     return store.stored_table(spark, root, "loan_snapshot", build)
