@@ -1,5 +1,7 @@
 """Trained models: quality against the majority class, repeatability, save and reload."""
 
+import threading
+
 from pyspark.sql import functions as F
 
 from tillage.operators import models
@@ -71,3 +73,30 @@ def test_default_model_beats_majority_and_serves_all(spark, data_root):
     bad = served.where((F.col("default_probability") < 0) | (F.col("default_probability") > 1)).count()
     assert bad == 0
     assert served.where(F.size("actions") > 3).count() == 0
+
+
+def test_fits_of_a_cross_validation_run_side_by_side(spark):
+    together = threading.Barrier(6)
+
+    class Waiting:
+        """Stands in for an estimator: its fit ends once all six fits have begun."""
+
+        def __init__(self, score):
+            self.score = score
+
+        def fit(self, rows):
+            together.wait(timeout=60)
+            self.seen = sorted({row["fold"] for row in rows.collect()})
+            assert len(self.seen) == 2
+            return self
+
+        def transform(self, rows):
+            return rows.select("fold", F.lit(self.score).alias("score"))
+
+    class Scores:
+        def evaluate(self, rows):
+            row = rows.distinct().first()
+            return row["fold"] + row["score"]
+
+    df = spark.range(9).select((F.col("id") % 3).cast("int").alias("fold"))
+    assert models.cross_validate([Waiting(10.0), Waiting(20.0)], df, "fold", 3, Scores()) == [11.0, 21.0]
