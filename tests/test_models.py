@@ -100,3 +100,13 @@ def test_fits_of_a_cross_validation_run_side_by_side(spark):
 
     df = spark.range(9).select((F.col("id") % 3).cast("int").alias("fold"))
     assert models.cross_validate([Waiting(10.0), Waiting(20.0)], df, "fold", 3, Scores()) == [11.0, 21.0]
+
+def test_training_layout_follows_the_rows_not_the_shuffle_setting(spark, monkeypatch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert models.stable_order(spark.range(100), "id").rdd.getNumPartitions() == models.LEAST_PARTITIONS
+        monkeypatch.setattr(models, "ROWS_PER_PARTITION", 10)
+        assert models.stable_order(spark.range(101), "id").rdd.getNumPartitions() == 11
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
