@@ -110,3 +110,10 @@ def test_training_layout_follows_the_rows_not_the_shuffle_setting(spark, monkeyp
         assert models.stable_order(spark.range(101), "id").rdd.getNumPartitions() == 11
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+def test_cached_node_ids_give_the_same_forest(spark):
+    df = spark.range(400).select("id", (F.col("id") * 7 % 31).cast("double").alias("x"), (F.col("id") % 3 % 2).alias("y"))
+    df = models.stable_order(df, "id")
+    assert models.forest_pipeline(["x"], "y").getStages()[-1].getCacheNodeIds()
+    cached, plain = (models.train_forest(df, ["x"], "y", numTrees=5, cacheNodeIds=on) for on in (True, False))
+    assert cached.stages[-1].toDebugString.split("\n")[1:] == plain.stages[-1].toDebugString.split("\n")[1:]
