@@ -1,5 +1,6 @@
 """Offers, contributions and drift of the approval model, against plain versions."""
 
+import tracemalloc
 from bisect import bisect_right
 
 import numpy as np
@@ -58,6 +59,22 @@ def test_contributions_add_up_and_equal_a_plain_walk(spark, data_root):
         assert np.allclose(total, row["contributions"], atol=1e-12)
 
 
+def test_contributions_of_many_rows_take_little_memory(spark):
+    nodes = []
+    for tree in range(100):
+        nodes += [(tree, 0, 0.5, 0, float(tree), 1, 2), (tree, 1, 0.25, -1, None, -1, -1), (tree, 2, 1.0, -1, None, -1, -1)]
+    df = spark.createDataFrame(nodes, "tree INT, node INT, share DOUBLE, feature INT, threshold DOUBLE, left INT, right INT")
+    found = applications.forest.Contributions(df, 2)
+    values = np.column_stack([np.arange(10_000) % 100, np.zeros(10_000)]).astype(float)
+    tracemalloc.start()
+    credits = found.of(values)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    above = values[:, 0] / 100  # the share of trees whose threshold is lower
+    assert np.allclose(credits[:, 0], 0.5 * above - 0.25 * (1 - above)) and not credits[:, 1].any()
+    assert most < 100 * 10_000 * 8  # one number for each row and tree
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_drift_equals_a_plain_comparison(spark, data_root, folder):
     root = f"{data_root}/{folder}"

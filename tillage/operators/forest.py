@@ -37,7 +37,11 @@ def thresholds(nodes: DataFrame, feature: int) -> list[float]:
 
 
 class Contributions:
-    """Credits each feature with the changes of the class 1 share along a row's paths."""
+    """Credits each feature with the changes of the class 1 share along a row's paths.
+
+    All rows that end in a leaf came there on the same path, so the credits of each leaf are
+    added up once and a row only has to be led to its leaves.
+    """
 
     def __init__(self, nodes: DataFrame, features: int):
         rows = nodes.orderBy("tree", "node").toPandas()
@@ -46,30 +50,40 @@ class Contributions:
         start = rows["tree"].map(first).to_numpy()
         own = np.arange(len(rows))
         inner = (rows["left"] >= 0).to_numpy()
+        share = rows["share"].to_numpy()
         self.features = features
         self.roots = first.to_numpy()
-        self.share = rows["share"].to_numpy()
+        self.average = float(share[self.roots].mean())
         self.feature = np.where(inner, rows["feature"], 0)
         self.threshold = np.where(inner, rows["threshold"], 0.0)
         # A leaf leads to itself, where nothing changes any more.
-        self.left = np.where(inner, rows["left"] + start, own)
-        self.right = np.where(inner, rows["right"] + start, own)
-        self.average = float(self.share[self.roots].mean())
+        right, left = (np.where(inner, rows[side] + start, own) for side in ("right", "left"))
+        self.children = np.column_stack([right, left]).ravel()
+        self.credits = np.zeros((len(rows), features))
+        steps = np.zeros(len(rows), dtype=np.int64)
+        # Parents come before their children, so their own credits are known by then.
+        for at in np.flatnonzero(inner):
+            for child in (left[at], right[at]):
+                self.credits[child] = self.credits[at]
+                self.credits[child, self.feature[at]] += (share[child] - share[at]) / len(self.roots)
+                steps[child] = steps[at] + 1
+        self.depth = int(steps.max(initial=0))
 
     def of(self, values: np.ndarray) -> np.ndarray:
-        """(rows, features) credits for (rows, features) inputs, averaged over the trees."""
-        count = len(values)
-        rows = np.repeat(np.arange(count), len(self.roots))
-        at = np.tile(self.roots, count)
-        total = np.zeros(count * self.features)
-        while True:
-            feature = self.feature[at]
-            then = np.where(values[rows, feature] <= self.threshold[at], self.left[at], self.right[at])
-            if (then == at).all():
-                return (total / len(self.roots)).reshape(count, self.features)
-            moved = self.share[then] - self.share[at]
-            total += np.bincount(rows * self.features + feature, moved, len(total))
-            at = then
+        """(rows, features) credits for (rows, features) inputs, averaged over the trees.
+
+        One tree at a time, so that what is worked on stays small enough for the processor's cache.
+        """
+        flat = np.ascontiguousarray(values).ravel()
+        offset = np.arange(len(values)) * self.features
+        total = np.zeros((len(values), self.features))
+        for root in self.roots:
+            at = np.full(len(values), root)
+            for _ in range(self.depth):
+                goes_left = flat.take(offset + self.feature.take(at)) <= self.threshold.take(at)
+                at = self.children.take(2 * at + goes_left)
+            total += self.credits.take(at, axis=0)
+        return total
 
     def column(self, inputs: Column) -> Column:
         """The credits as an array, for a column with the array of all inputs."""
