@@ -36,6 +36,12 @@ def test_offers_equal_trying_every_amount(spark, data_root, folder):
     assert all(row["offer"] is None for row in found.values() if row["prediction"] == 1)
 
 
+def test_offers_are_found_without_sorting_the_tried_amounts(spark, data_root):
+    offers = applications.smaller_loan_offers(spark, f"{data_root}/sf0.001")
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_contributions_add_up_and_equal_a_plain_walk(spark, data_root):
     root = f"{data_root}/sf0.001"
     found = applications.decision_contributions(spark, root).collect()
