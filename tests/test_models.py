@@ -117,3 +117,25 @@ def test_cached_node_ids_give_the_same_forest(spark):
     assert models.forest_pipeline(["x"], "y").getStages()[-1].getCacheNodeIds()
     cached, plain = (models.train_forest(df, ["x"], "y", numTrees=5, cacheNodeIds=on) for on in (True, False))
     assert cached.stages[-1].toDebugString.split("\n")[1:] == plain.stages[-1].toDebugString.split("\n")[1:]
+
+
+def test_many_training_rows_are_sorted_by_a_feature_and_keep_no_node_ids(spark, monkeypatch):
+    df = spark.range(100).withColumn("x", F.col("id") * 7 % 31)
+    assert models.node_ids_fit(100)
+    parts = models.stable_order(df, "id", alike="x").rdd.glom().collect()
+    assert all(part == sorted(part, key=lambda row: row["id"]) for part in parts)
+    monkeypatch.setattr(models, "SMALL_TRAINING", 99)
+    assert not models.node_ids_fit(100)
+    parts = models.stable_order(df, "id", alike="x").rdd.glom().collect()
+    assert all(part == sorted(part, key=lambda row: (row["x"], row["id"])) for part in parts)
+    assert sorted(row["id"] for part in parts for row in part) == list(range(100))
+
+
+def test_approval_forest_of_many_rows_keeps_no_node_ids(spark, data_root, monkeypatch, tmp_path):
+    # A link gives the folder a name that no model was trained for yet.
+    root = tmp_path / "many"
+    root.symlink_to(f"{data_root}/sf0.001")
+    monkeypatch.setattr(models, "SMALL_TRAINING", 10)
+    path, rows = apps.approval_model(spark, str(root))
+    assert rows > 10
+    assert not models.load_model(path).stages[-1].getCacheNodeIds()
