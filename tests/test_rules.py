@@ -73,3 +73,10 @@ def test_rejection_text_states_score_and_ratio(assessed):
     assert "500" in text and "10.00x" in text
     lines = text.split("\n")
     assert lines[-3:] == list(assessed[10]["actions"])
+
+
+def test_texts_are_picked_not_interpreted(spark):
+    """Functions that take a lambda run uncompiled for every row, which large tables feel."""
+    rows = spark.createDataFrame([(1, True, 0, 0.8, 0.2, 500, 1_000_000, 10_000_000, 0, 0, 0, 0)], COLUMNS)
+    plan = assessment(rows).select("reasons", "actions", "explanation")._jdf.queryExecution().toString()
+    assert "lambda" not in plan

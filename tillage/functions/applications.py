@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tillage import settings
 def _canonical(text: Column, hyphen_as_space: bool = False) -> Column:
     value = F.lower(F.trim(text))
     if hyphen_as_space:
-        value = F.trim(F.regexp_replace(value, "-", " "))
+        value = F.trim(F.translate(value, "-", " "))
     return value
 
 
@@ -70,8 +72,11 @@ def violations(
     terms: tuple[int, ...] = settings.LOAN_TERMS,
 ) -> Column:
     """Names of the failing form fields, in form order; empty when the row is valid."""
-    flags = [F.when(fails, F.lit(name)) for name, fails in field_failures(ranges, terms)]
-    return F.array_compact(F.array(*flags))
+    failures = field_failures(ranges, terms)
+    failing = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in failures]))
+    # Most rows are valid, and need no list to be put together.
+    is_any = reduce(or_, [fails for _, fails in failures])
+    return F.when(is_any, failing).otherwise(F.array().cast("array<string>"))
 
 
 def loan_to_income(

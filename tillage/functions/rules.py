@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,34 +73,36 @@ def rejection_reasons(
     min_income: int = settings.MIN_INCOME,
 ) -> Column:
     """Codes of the fired rules in rule order, or the generic reason when none fires."""
-    fired = F.array_compact(
-        F.array(
-            F.when(_as_col(score) < min_score, F.lit("LOW_CREDIT_SCORE")),
-            F.when(_as_col(ratio_col) > max_ratio, F.lit("HIGH_LOAN_TO_INCOME")),
-            F.when(_as_col(income) < min_income, F.lit("LOW_INCOME")),
-        )
-    )
-    return F.when(F.size(fired) > 0, fired).otherwise(F.array(F.lit(settings.GENERIC_REASON)))
+    fired = [
+        (_as_col(score) < min_score, "LOW_CREDIT_SCORE"),
+        (_as_col(ratio_col) > max_ratio, "HIGH_LOAN_TO_INCOME"),
+        (_as_col(income) < min_income, "LOW_INCOME"),
+    ]
+    return _for_those_true(fired, lambda codes: codes or [settings.GENERIC_REASON])
 
 
-def _numbered(items: Column) -> Column:
-    return F.transform(
-        items, lambda item, i: F.concat((i + 1).cast("string"), F.lit(". "), item)
-    )
+def _for_those_true(choices: Sequence[tuple[Column, str]], texts: Callable[[list[str]], Sequence[str]]) -> Column:
+    """``texts`` of the choices whose condition is true, as an array.
+
+    There are few rules, so the array of every combination is made beforehand and a row only
+    picks one. Making it anew for each row takes many times as long.
+    """
+    combinations = [
+        texts([name for i, (_, name) in enumerate(choices) if number >> i & 1]) for number in range(2 ** len(choices))
+    ]
+    picked = sum((F.when(condition, 2**i).otherwise(0) for i, (condition, _) in enumerate(choices)), F.lit(0))
+    return F.get(F.array(*[F.array(*map(F.lit, found)) for found in combinations]), picked)
 
 
 def recommendations(reasons_col: Column | str = "reasons") -> Column:
     """Numbered actions, one per fired rule (at most three), or the three generic ones."""
-    reasons = _as_col(reasons_col)
-    actions = F.create_map(*[F.lit(x) for kv in settings.RULE_ACTIONS.items() for x in kv])
-    specific = F.slice(
-        F.transform(F.filter(reasons, lambda r: r != settings.GENERIC_REASON),
-                    lambda r: F.element_at(actions, r)),
-        1,
-        settings.MAX_ACTIONS,
-    )
-    generic = F.array(*[F.lit(a) for a in settings.GENERIC_ACTIONS])
-    return _numbered(F.when(F.size(specific) > 0, specific).otherwise(generic))
+    given = [(F.array_contains(_as_col(reasons_col), code), action) for code, action in settings.RULE_ACTIONS.items()]
+
+    def numbered(actions: list[str]) -> list[str]:
+        listed = actions[: settings.MAX_ACTIONS] or settings.GENERIC_ACTIONS
+        return [f"{i}. {action}" for i, action in enumerate(listed, 1)]
+
+    return _for_those_true(given, numbered)
 
 
 def reason_lines(
@@ -120,11 +124,9 @@ def reason_lines(
         settings.GENERIC_REASON: F.lit("no rule broken, yet the figures as a whole look unsafe"),
     }
 
-    def line(reason: Column) -> Column:
-        texts = F.create_map(*[part for code, text in found.items() for part in (F.lit(code), text)])
-        return F.concat(F.lit("* "), F.element_at(texts, reason))
-
-    return F.array_join(F.transform(_as_col(reasons_col), line), "\n")
+    reasons = _as_col(reasons_col)
+    lines = [F.when(F.array_contains(reasons, code), F.concat(F.lit("* "), text)) for code, text in found.items()]
+    return F.concat_ws("\n", *lines)
 
 
 def explanation(
