@@ -92,6 +92,24 @@ def test_near_copy_classes_equal_all_pairs(docs, rows, size, percent):
     assert pairs(found) == plain_classes(rows, size, percent)
 
 
+def test_whole_sets_are_only_compared_where_sketches_are_alike(spark, monkeypatch):
+    chance = random.Random(3)  # all texts are made up
+    passage, copied = (chance.choices(WORDS, k=k) for k in (2200, 1023))
+    texts = [passage + chance.choices(WORDS, k=800) for _ in range(2)]
+    texts += [copied, copied + chance.choices(WORDS, k=20)]  # their sketches differ in length
+    stored = {}
+
+    def saved(df, label, save=shingle_join.saved):
+        stored.setdefault(label, []).append(save(df, label))
+        return stored[label][-1]
+
+    monkeypatch.setattr(shingle_join, "saved", saved)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id LONG, text STRING")
+    found = shingle_join.near_copies(docs, 4, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
+    assert sum(df.count() for df in stored["compared-sets"]) == 2
+
+
 def test_one_row_of_each_class_stays(docs, no_docs, rows):
     kept = shingle_join.keep_one_of_each_class(docs)
     assert kept.columns == docs.columns

@@ -31,8 +31,6 @@ FREQUENT = 3
 # The most of them to send to every task. The order only matters for speed.
 MAX_FREQUENT = 500_000
 BLOCK_SHINGLES = 1_000_000
-# A sketch counts a set's shingles by this remainder of their hash.
-SKETCH_PARTS = 128
 
 
 def _frequent(docs: DataFrame, words: int) -> np.ndarray:
@@ -75,24 +73,26 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
     """Size, digest, prefix and sketch of each document's shingle set.
 
     Prefixes keep 32 bits of a shingle: two that share them only add a pair to compare.
-    Sketches count in whole units, rounded up, so that a byte is enough for any text.
+    A sketch deals a set's shingles to at least as many bits, by their hash, and each bit says
+    whether it got an odd number. Every bit in which two sketches differ stands for at least one
+    shingle that only one of the sets has.
     """
     order = np.argsort(frequent)
     shingles = frequent[order]
 
-    @F.arrow_udf("struct<n: int, digest: binary, prefix: array<int>, unit: int, sketch: array<tinyint>>")
+    @F.arrow_udf("struct<n: int, digest: binary, prefix: array<int>, sketch: array<long>>")
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = kept_by_worker(Shingler, words)
         for texts in batches:
-            sizes, digests, prefixes, units, sketches = [], [], [], [], []
+            sizes, digests, prefixes, sketches = [], [], [], []
             for text in texts.cast(pa.binary()):
                 own = shingler.shingles(text.as_py())
                 length = len(own) - (len(own) * percent + 99) // 100 + 1 if len(own) else 0
                 sizes.append(len(own))
                 digests.append(xxh3_128_digest(own.tobytes()))
-                counts = np.bincount(own % SKETCH_PARTS, minlength=SKETCH_PARTS)
-                units.append(int(counts.max()) // 127 + 1)
-                sketches.append((-(-counts // units[-1])).astype(np.int8))
+                bits = max(64, 1 << len(own).bit_length())
+                odd = np.bincount(own & (bits - 1), minlength=bits) & 1
+                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 if len(shingles):
                     at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
                     often = shingles[at] == own
@@ -104,14 +104,13 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -
                     pa.array(sizes, pa.int32()),
                     pa.array(digests, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int32())),
-                    pa.array(units, pa.int32()),
-                    pa.array(sketches, pa.list_(pa.int8())),
+                    pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                names=["n", "digest", "prefix", "unit", "sketch"],
+                names=["n", "digest", "prefix", "sketch"],
             )
 
     found = docs.select(F.col("doc_id").cast("long"), text_key().alias("doc_key"), measured("text").alias("set"))
-    return found.select("doc_id", "doc_key", "set.n", "set.digest", "set.prefix", "set.unit", "set.sketch")
+    return found.select("doc_id", "doc_key", "set.n", "set.digest", "set.prefix", "set.sketch")
 
 
 def _possible(percent: int, common: Column, one: Column, other: Column) -> Column:
@@ -119,6 +118,21 @@ def _possible(percent: int, common: Column, one: Column, other: Column) -> Colum
     return 100 * common >= percent * (one + other - common)
 
 
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many bits two sketches differ, the longer one first folded to the length of the shorter."""
+    words = F.least(F.size(one), F.size(other))
+
+    def odd(sketch: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(sketch) - 1, words)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(F.get(sketch, at)))
+
+    return F.aggregate(
+        F.sequence(F.lit(0), words - 1),
+        F.lit(0),
+        lambda total, word: total + F.bit_count(odd(one, word).bitwiseXOR(odd(other, word))),
+    )
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Class of each row of ``docs`` (doc_id, text): (doc_id, doc_key, n_shingles, component_id).
 
@@ -133,7 +147,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         rows.where("n > 0")
         .groupBy("digest")
         .agg(
-            F.min(F.struct("doc_id", "doc_key", "n", "prefix", "unit", "sketch")).alias("head"),
+            F.min(F.struct("doc_id", "doc_key", "n", "prefix", "sketch")).alias("head"),
             F.min("doc_id").alias("least_id"),  # not the head's where that is null
             F.count("*").alias("holders"),
         )
@@ -150,9 +164,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     places = sets.join(heads, "id").select(
         F.col("id").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle")
     )
-    # Most shingles have one holder. They go first, when all that is shuffled for it is a count.
-    held = places.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    places = saved(places.join(held, "shingle"), "held-places")
+    # Most shingles have one holder and go first. Places are many, so they are shuffled just once.
+    holders = F.count("*").over(Window.partitionBy("shingle"))
+    places = saved(places.withColumn("holders", holders).where("holders > 1"), "held-places")
     shared = places.groupBy("shingle", "holders").agg(
         F.min(F.struct("at", "group", "n")).alias("original"),
         F.min("n").alias("least"),
@@ -199,8 +213,8 @@ def _labels(members: DataFrame, components: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough; only their texts are read again.
 
-    Sets can't have more in common than their sketches, which drops most pairs that merely
-    share a passage.
+    Their sketches say how many shingles at least are in one set only. That drops nearly all pairs
+    that merely share a passage, however long, before any whole set is stored or shuffled.
     """
 
     @F.arrow_udf("array<long>")
@@ -210,13 +224,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
         return pa.array(found, pa.list_(pa.int64()))
 
     def sketched(name: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.struct("n", "unit", "sketch").alias(f"of_{name}"))
+        return sets.select(F.col("id").alias(name), F.struct("n", "sketch").alias(f"of_{name}"))
 
-    most = F.aggregate(
-        F.zip_with("of_a.sketch", "of_b.sketch", lambda x, y: F.least(x * F.col("of_a.unit"), y * F.col("of_b.unit"))),
-        F.lit(0),
-        lambda total, part: total + part,
-    )
+    apart = _differing_bits(F.col("of_a.sketch"), F.col("of_b.sketch"))
+    most = (F.col("of_a.n") + F.col("of_b.n") - apart) / 2
     possible = (
         pairs.join(sketched("a"), "a")
         .join(sketched("b"), "b")
